@@ -71,15 +71,21 @@ def ingest_posts(feed: DataFrame) -> DataFrame:
 
 
 def distinct_posts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per post_id carrying per-post ``columns``.
+    """One row per post_id with ``columns`` taken from its first delivery.
 
-    For columns that do not depend on the delivery (anything but received_at
-    and landed_file): records of a post agree on them, so any record will do;
-    ``min`` keeps the choice deterministic.
+    ``df`` holds feed records (with ``received_at``), possibly with columns
+    derived per record (tag arrays, scores). Deriving them before this
+    aggregation keeps the shuffle to ids and small values; ``min_by`` on
+    ``received_at`` picks the first delivery, and records tying on it are
+    identical.
     """
-    cols = [c for c in columns if c != "post_id"]
-    return valid_records(df).groupBy("post_id").agg(*[F.min(c).alias(c) for c in cols]) \
-        if cols else valid_records(df).select("post_id").distinct()
+    cols = [c for c in columns if c not in ("post_id", "received_at")]
+    recs = valid_records(df)
+    if not cols:
+        return recs.select("post_id").distinct()
+    return (recs.groupBy("post_id")
+            .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_first"))
+            .select("post_id", "_first.*"))
 
 
 def tag_occurrences(posts: DataFrame, carry: Sequence[str] = (),
@@ -133,5 +139,6 @@ def post_tags(feed: DataFrame, carry: Sequence[str] = ("created_at", "author_id"
     The tags are computed per record, so the deduplicating shuffle carries
     only ids, times and tag arrays.
     """
-    records = valid_records(feed).select("post_id", *carry, normalized_tags("entities").alias("hashtags"))
+    records = valid_records(feed).select("post_id", "received_at", *carry,
+                                         normalized_tags("entities").alias("hashtags"))
     return distinct_posts(records, [*carry, "hashtags"])

@@ -10,9 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.operators.posts import spread_for_cpu, valid_records
+from tagpulse.operators.posts import (
+    distinct_posts,
+    normalized_tags,
+    post_tags,
+    spread_for_cpu,
+    tag_occurrences,
+    valid_records,
+)
 from tagpulse.operators.sentiment import lexicon_pairs, score_texts_with_join, score_texts_with_map
-from tagpulse.operators.topics import match_topics, normalized_catalogue, record_tag_occurrences, track_list
+from tagpulse.operators.topics import match_topics, normalized_catalogue, track_list
 from tagpulse.sources.tables import read_table
 
 SCORE_COLUMNS = ("hit_sum", "hits", "negated_hits", "polarity", "label")
@@ -43,24 +50,35 @@ def score_records(records: DataFrame, lex: DataFrame, key: Sequence[str],
                   text_col: str = "text") -> DataFrame:
     """Score text per row and drop the text.
 
-    With a small lexicon rows are scored where they are, before any shuffle,
-    so redeliveries cost a little CPU and the deduplicating shuffle carries
-    only numbers. With a large lexicon rows are first made unique on ``key``
-    and scored by the join strategy.
+    With a small lexicon (the usual case) rows are scored where they are,
+    before any shuffle. With a large lexicon rows must be unique on ``key``
+    and are scored by the join strategy.
     """
     pairs = lexicon_pairs(lex)
     if pairs is not None:
         return score_texts_with_map(records, pairs, text_col).drop(text_col)
-    unique = records.dropDuplicates(list(key))
-    return score_texts_with_join(unique, lex, key, text_col).drop(text_col)
+    return score_texts_with_join(records, lex, key, text_col).drop(text_col)
+
+
+def first_delivery_scores(feed_df: DataFrame, lex: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per post: ``carry`` and the scores of its first delivery's text.
+
+    With a small lexicon each record is scored before the deduplicating
+    shuffle, which then moves only ids and numbers; otherwise the first
+    deliveries are found first and their text scored by joining tokens.
+    """
+    records = valid_records(feed_df).select("post_id", "received_at", "text", *carry)
+    pairs = lexicon_pairs(lex)
+    if pairs is not None:
+        scored = score_texts_with_map(records, pairs, "text").drop("text")
+        return distinct_posts(scored, [*carry, *SCORE_COLUMNS])
+    firsts = distinct_posts(records, [*carry, "text"])
+    return score_texts_with_join(firsts, lex, ["post_id"], "text").drop("text")
 
 
 def scored_posts(feed_df: DataFrame, lex: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per post with its scores and ``carry`` columns (per-post columns only)."""
-    records = valid_records(feed_df).select("post_id", "text", *carry)
-    scored = score_records(records, lex, ["post_id"])
-    cols = [c for c in list(carry) + list(SCORE_COLUMNS)]
-    return scored.groupBy("post_id").agg(*[F.min(c).alias(c) for c in cols])
+    """One row per post with its scores and ``carry`` columns."""
+    return first_delivery_scores(feed_df, lex, carry)
 
 
 def scored_matches(feed_df: DataFrame, cat: DataFrame, lex: DataFrame,
@@ -68,21 +86,17 @@ def scored_matches(feed_df: DataFrame, cat: DataFrame, lex: DataFrame,
     """One row per (post, tag position, topic) match with the post's scores.
 
     Columns: post_id, tag_pos, topic, hashtag, ``carry``, hit_sum, hits,
-    negated_hits, polarity, label. The catalogue join and the scoring happen
-    per record before the single deduplicating shuffle.
+    negated_hits, polarity, label. Tags and scores come from each post's
+    first delivery; the catalogue join runs after the deduplication, on
+    one row per tag.
     """
-    occ = record_tag_occurrences(feed_df, carry=[*carry, "text"])
-    matched = match_topics(occ, cat)
-    scored = score_records(matched, lex, ["post_id", "tag_pos", "topic"])
-    key = ["post_id", "tag_pos", "topic"]
-    rest = [c for c in scored.columns if c not in key]
-    return scored.groupBy(*key).agg(*[F.min(c).alias(c) for c in rest])
+    posts = first_delivery_scores(feed_df, lex, [*carry, "entities"])
+    posts = posts.withColumn("hashtags", normalized_tags("entities")).drop("entities")
+    occ = tag_occurrences(posts, carry=[*carry, *SCORE_COLUMNS])
+    return match_topics(occ, cat)
 
 
 def matches(feed_df: DataFrame, cat: DataFrame, carry: Sequence[str] = ("created_at", "author_id")) -> DataFrame:
     """One row per (post, tag position, topic) match, without scores."""
-    occ = record_tag_occurrences(feed_df, carry=list(carry))
-    key = ["post_id", "tag_pos", "topic"]
-    matched = match_topics(occ, cat)
-    rest = [c for c in matched.columns if c not in key]
-    return matched.groupBy(*key).agg(*[F.min(c).alias(c) for c in rest])
+    occ = tag_occurrences(post_tags(feed_df, carry), carry=list(carry))
+    return match_topics(occ, cat)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, clean_text_compat
-from tagpulse.operators.posts import distinct_posts, ingest_posts
+from tagpulse.operators.posts import distinct_posts, ingest_posts, post_tags, tag_occurrences
 from tagpulse.operators.sentiment import label_counts, with_shares
-from tagpulse.operators.topics import filter_tracked, record_tag_occurrences
+from tagpulse.operators.topics import filter_tracked
 from tagpulse.plans import common
 
 
@@ -27,12 +27,10 @@ def ingest_post_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _tracked_occurrences(spark: SparkSession, tables: str, carry=("created_at",)) -> DataFrame:
-    # Explode and semi-join the track list per record, then deduplicate only
-    # the tracked occurrences on (post_id, tag_pos).
-    occ = record_tag_occurrences(common.feed(spark, tables), carry=list(carry))
-    hits = filter_tracked(occ, common.tracked(spark, tables))
-    rest = [c for c in hits.columns if c not in ("post_id", "tag_pos")]
-    return hits.groupBy("post_id", "tag_pos").agg(*[F.min(c).alias(c) for c in rest])
+    # Tags of each post's first delivery, exploded, then semi-joined with the
+    # (size-checked, broadcast) track list.
+    occ = tag_occurrences(post_tags(common.feed(spark, tables), carry), carry=list(carry))
+    return filter_tracked(occ, common.tracked(spark, tables))
 
 
 def feed_hashtag_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tagpulse.functions.sentiment import tokens
 from tagpulse.functions.text import clean_text
 from tagpulse.operators.joins import broadcast_if_small
-from tagpulse.operators.posts import valid_records
+from tagpulse.operators.posts import distinct_posts, valid_records
 from tagpulse.plans import common
 from tagpulse.sources.tables import read_table
 
@@ -89,8 +89,9 @@ def word_polarity_from_labels(spark: SparkSession, tables: str) -> DataFrame:
     cons = consensus_table(labels(spark, tables)).filter(F.col("consensus").isin(1, -1))
     records = valid_records(common.feed_for_text(spark, tables)).join(
         broadcast_if_small(cons.select("post_id")), "post_id", "left_semi")
-    toks = records.select("post_id", F.explode(F.array_distinct(tokens(clean_text(F.col("text"))))).alias("token"))
-    per_post = toks.distinct().join(cons.select("post_id", "consensus"), "post_id")
+    posts = distinct_posts(records, ["text"])
+    toks = posts.select("post_id", F.explode(F.array_distinct(tokens(clean_text(F.col("text"))))).alias("token"))
+    per_post = toks.join(cons.select("post_id", "consensus"), "post_id")
     counts = per_post.groupBy("token").agg(
         F.count_if(F.col("consensus") == 1).alias("pos_posts"),
         F.count_if(F.col("consensus") == -1).alias("neg_posts"))

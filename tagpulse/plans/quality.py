@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.hashtags import normalize_catalogue_tag, trim_space
 from tagpulse.operators.joins import broadcast_if_small
-from tagpulse.operators.posts import first_deliveries, utc_day, valid_records
+from tagpulse.operators.posts import distinct_posts, first_deliveries, utc_day, valid_records
 from tagpulse.operators.quantiles import exact_percentiles
 from tagpulse.plans import common
 from tagpulse.sources.tables import read_table
@@ -51,7 +51,8 @@ def normalize_watch_lists(spark: SparkSession, tables: str) -> DataFrame:
 
 def verify_entity_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Per post with text: entity tags, tags whose offsets miss, tags in the text, missing entities."""
-    records = valid_records(common.feed_for_text(spark, tables)).filter(F.col("text").isNotNull())
+    # The first delivery decides; a post whose first delivery has no text is left out.
+    records = valid_records(common.feed_for_text(spark, tables))
     sign = f"[{TAG_SIGNS}]"
 
     def misplaced(h):
@@ -70,10 +71,11 @@ def verify_entity_offsets(spark: SparkSession, tables: str) -> DataFrame:
         F.when(F.col("entities").isNotNull(),
                F.coalesce(F.size(F.filter(hashtags, misplaced)), F.lit(0))).alias("offset_errors"),
         F.size(F.regexp_extract_all("text", F.lit(f"(?U){sign}(?=[\\p{{L}}\\p{{Nd}}_])"), 0)).alias("text_tags"),
-        F.col("entities").isNull().alias("_no_entities"))
-    checked = checked.withColumn("missing_entities", F.col("_no_entities") & (F.col("text_tags") > 0))
-    posts = checked.groupBy("post_id").agg(*[F.min(c).alias(c) for c in
-                                             ("entity_tags", "offset_errors", "text_tags", "missing_entities")])
+        F.col("entities").isNull().alias("_no_entities"), "received_at")
+    checked = checked.withColumn("missing_entities", F.col("_no_entities") & (F.col("text_tags") > 0)) \
+        .withColumn("_has_text", F.col("text_tags").isNotNull())
+    posts = distinct_posts(checked, ["entity_tags", "offset_errors", "text_tags", "missing_entities", "_has_text"]) \
+        .filter(F.col("_has_text"))
     return posts.select("post_id", F.col("entity_tags").cast("int"), F.col("offset_errors").cast("int"),
                         F.col("text_tags").cast("int"), "missing_entities")
 

@@ -119,7 +119,8 @@ def hashtag_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
 
 def hashtag_case_variants(spark: SparkSession, tables: str) -> DataFrame:
     """Per normalised tag: distinct raw spellings, occurrences and the commonest spelling."""
-    records = valid_records(common.feed(spark, tables)).select("post_id", raw_tag_texts("entities").alias("raw"))
+    records = valid_records(common.feed(spark, tables)).select("post_id", "received_at",
+                                                               raw_tag_texts("entities").alias("raw"))
     posts = distinct_posts(records, ["raw"])
     occ = posts.select(F.explode("raw").alias("raw")).filter(F.col("raw").isNotNull())
     per_spelling = occ.groupBy(F.concat(F.lit("#"), F.lower("raw")).alias("hashtag"), "raw").agg(

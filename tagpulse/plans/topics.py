@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tagpulse.functions.sentiment import NEGATORS, tokens
 from tagpulse.functions.text import clean_text
 from tagpulse.operators.joins import broadcast_if_small
-from tagpulse.operators.posts import hour_start, post_tags, tag_occurrences, utc_hour_index, valid_records
+from tagpulse.operators.posts import (
+    distinct_posts,
+    hour_start,
+    post_tags,
+    tag_occurrences,
+    utc_hour_index,
+    valid_records,
+)
 from tagpulse.operators.ranking import top_n_per_group
 from tagpulse.operators.sentiment import label_counts, with_shares
 from tagpulse.operators.topics import catalogue_tags
@@ -140,8 +147,7 @@ def most_polar_posts(spark: SparkSession, tables: str) -> DataFrame:
     chosen = pos.unionByName(neg).select("topic", "direction", "rank", "post_id", "polarity")
     # At most ten posts per topic: fetch their text with a size-checked broadcast semi join.
     ids = broadcast_if_small(chosen.select("post_id").distinct())
-    texts = valid_records(common.feed(spark, tables)).select("post_id", "text").join(ids, "post_id", "left_semi") \
-        .groupBy("post_id").agg(F.min("text").alias("text"))
+    texts = distinct_posts(valid_records(common.feed(spark, tables)).join(ids, "post_id", "left_semi"), ["text"])
     return chosen.join(texts, "post_id", "left").select("topic", "direction", "rank", "post_id", "polarity", "text")
 
 
@@ -151,16 +157,15 @@ def lexicon_word_hits(spark: SparkSession, tables: str) -> DataFrame:
     cat = common.catalogue(spark, tables)
     tp = common.matches(feed, cat, carry=()).select("topic", "post_id").distinct()
     lex = common.lexicon(spark, tables).select(F.lower("word").alias("word"))
-    records = valid_records(feed).join(tp.select("post_id").distinct(), "post_id", "left_semi")
+    posts = distinct_posts(valid_records(feed).join(tp.select("post_id").distinct(), "post_id", "left_semi"),
+                           ["text"])
     toks = tokens(clean_text(F.col("text")))
     negators = F.array(*[F.lit(n) for n in NEGATORS])
-    exploded = records.select("post_id", toks.alias("_t"), F.posexplode(toks).alias("pos", "word")) \
+    exploded = posts.select("post_id", toks.alias("_t"), F.posexplode(toks).alias("pos", "word")) \
         .withColumn("negated", F.coalesce(F.array_contains(negators, F.get("_t", F.col("pos") - 1)), F.lit(False))) \
         .drop("_t")
     hits = exploded.join(broadcast_if_small(lex), "word", "inner")
-    # Deduplicate token positions of redelivered records, then count per post and word.
-    per_pos = hits.groupBy("post_id", "pos").agg(F.min("word").alias("word"), F.min("negated").alias("negated"))
-    per_post_word = per_pos.groupBy("post_id", "word").agg(
+    per_post_word = hits.groupBy("post_id", "word").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if("negated").alias("negated_hits"))
     joined = per_post_word.join(tp, "post_id")
     return joined.groupBy("topic", "word").agg(
