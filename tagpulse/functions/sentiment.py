@@ -31,12 +31,14 @@ def _col(c: Column | str) -> Column:
 
 
 def tokens(clean: Column | str) -> Column:
-    """Maximal ``[a-z0-9]`` runs of the lower-cased text, as an array.
+    """Tokens of cleaned text: its lower-cased, space-separated words, as an array.
 
-    Null text gives an empty array.
+    Cleaned text holds only ASCII letters, digits and single spaces, so its
+    maximal ``[a-z0-9]`` runs are exactly the pieces between spaces; a plain
+    split avoids a second regular-expression pass. Null gives an empty array.
     """
-    return F.coalesce(F.regexp_extract_all(F.lower(_col(clean)), F.lit("[a-z0-9]+"), 0),
-                      F.array().cast("array<string>"))
+    pieces = F.split(F.lower(_col(clean)), " ", -1)
+    return F.coalesce(F.filter(pieces, lambda p: p != ""), F.array().cast("array<string>"))
 
 
 def lexicon_map(pairs: Iterable[tuple[str, int]]) -> Column:

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.text import clean_text, clean_text_compat
+from tagpulse.functions.text import clean_text, clean_text_compat, flatten_newlines
 from tagpulse.operators.posts import distinct_posts, ingest_posts, post_tags, tag_occurrences
 from tagpulse.operators.sentiment import label_counts, with_shares
-from tagpulse.operators.topics import filter_tracked
+from tagpulse.operators.ranking import top_n_per_group
+from tagpulse.operators.topics import filter_tracked, match_topics
 from tagpulse.plans import common
 
 
@@ -80,3 +81,25 @@ def score_post_polarity(spark: SparkSession, tables: str) -> DataFrame:
     """Polarity, label and hit count of every post."""
     s = common.scored_posts(common.feed_for_text(spark, tables), common.lexicon(spark, tables))
     return s.select("post_id", "polarity", "label", "hits")
+
+
+CAPTURE_SIZE = 10
+
+
+def capture_matches(feed_df: DataFrame, cat: DataFrame, n: int = CAPTURE_SIZE) -> DataFrame:
+    """Per topic, the first ``n`` matches by (created_at, post_id, tag_pos) as tagged lines.
+
+    The per-topic cut is a window rank with a partial group limit before the
+    shuffle, so a topic holding most matches still moves only ``n`` rows per task.
+    """
+    posts = post_tags(feed_df, ("created_at", "text"))
+    matched = match_topics(tag_occurrences(posts, carry=["created_at", "text"]), cat)
+    ranked = top_n_per_group(matched, ["topic"], [F.col("created_at"), F.col("post_id"), F.col("tag_pos")],
+                             n, "seq")
+    return ranked.select("topic", "seq", "post_id", "tag_pos", "hashtag",
+                         F.concat(F.col("hashtag"), F.lit("\t"), flatten_newlines("text")).alias("line"))
+
+
+def capture_topic_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """First ten tag matches of each topic over the deduplicated feed, as tagged lines."""
+    return capture_matches(common.feed(spark, tables), common.catalogue(spark, tables))
