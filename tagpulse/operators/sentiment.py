@@ -100,3 +100,18 @@ def with_shares(df: DataFrame, denominator: str = "total") -> DataFrame:
     return (df.withColumn("negative_share", F.try_divide(F.col("negative").cast("double"), d))
             .withColumn("neutral_share", F.try_divide(F.col("neutral").cast("double"), d))
             .withColumn("positive_share", F.try_divide(F.col("positive").cast("double"), d)))
+
+
+def score_with(df: DataFrame, scorer, text_col: str = "text", out_col: str = "score") -> DataFrame:
+    """Add ``out_col``: a caller-supplied ``str -> float`` scorer applied to ``text_col``.
+
+    The scorer runs on executors inside a pandas UDF (Arrow batches), on
+    tables and streams alike; null text is passed as None.
+    """
+    import pandas as pd
+
+    @F.pandas_udf("double")
+    def _score(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: None if t is None else float(scorer(t))).astype("float64")
+
+    return df.withColumn(out_col, _score(F.col(text_col)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, clean_text_compat, flatten_newlines
 from tagpulse.operators.posts import distinct_posts, ingest_posts, post_tags, tag_occurrences
-from tagpulse.operators.sentiment import label_counts, with_shares
+from tagpulse.operators.sentiment import label_counts, score_with, with_shares
 from tagpulse.operators.ranking import top_n_per_group
 from tagpulse.operators.topics import filter_tracked, match_topics
 from tagpulse.plans import common
@@ -103,3 +103,18 @@ def capture_matches(feed_df: DataFrame, cat: DataFrame, n: int = CAPTURE_SIZE) -
 def capture_topic_matches(spark: SparkSession, tables: str) -> DataFrame:
     """First ten tag matches of each topic over the deduplicated feed, as tagged lines."""
     return capture_matches(common.feed(spark, tables), common.catalogue(spark, tables))
+
+
+def score_with_custom_scorer(spark: SparkSession, tables: str, scorer=None) -> DataFrame:
+    """Every post scored by a caller-supplied ``text -> number`` function.
+
+    ``scorer`` runs on executors in Arrow batches. Without one, the lexicon
+    rule written as plain Python is used, which makes the result directly
+    comparable with ``score_post_polarity``.
+    """
+    if scorer is None:
+        from tagpulse.functions.reference_scorer import lexicon_scorer
+        from tagpulse.operators.sentiment import lexicon_pairs
+        scorer = lexicon_scorer(lexicon_pairs(common.lexicon(spark, tables)) or [])
+    posts = distinct_posts(common.feed_for_text(spark, tables), ["text"])
+    return score_with(posts, scorer, "text", "score").select("post_id", "score")
