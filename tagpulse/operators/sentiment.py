@@ -11,7 +11,6 @@ Two physical strategies compute the same scores:
 ``MAP_LEXICON_LIMIT`` words.
 """
 
-from __future__ import annotations
 
 from collections.abc import Sequence
 

@@ -101,3 +101,46 @@ def word_polarity_from_labels(spark: SparkSession, tables: str) -> DataFrame:
     return out.select("token", "pos_posts", "neg_posts",
                       F.log((F.col("pos_posts") + 1) / (F.col("neg_posts") + 1)).alias("log_odds"),
                       "lexicon_score")
+
+
+# Classifier settings: hashed token counts, inverse document weights, multinomial logistic regression.
+CLASSIFIER_FEATURES = 1 << 16
+CLASSIFIER_ITERATIONS = 50
+CLASSIFIER_REGULARISATION = 0.01
+HOLDOUT_BUCKETS = 5
+
+
+def train_sentiment_classifier(spark: SparkSession, tables: str) -> DataFrame:
+    """A classifier trained on consensus-labelled posts, applied to every post.
+
+    Posts with a consensus label are split by a hash of the post id: one
+    bucket in five is held out for evaluation and the rest train a Spark ML
+    pipeline (tokens of the cleaned text, hashed term counts, IDF weights,
+    multinomial logistic regression). Every post gets a predicted label and
+    its probability; ``in_training`` marks training posts and ``human``
+    holds the consensus label where there is one.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, IDF
+
+    cons = consensus_table(labels(spark, tables)).filter(F.col("consensus").isNotNull())
+    posts = distinct_posts(valid_records(common.feed_for_text(spark, tables)), ["text"]) \
+        .withColumn("tokens", tokens(clean_text(F.col("text"))))
+    labelled = posts.join(cons.select("post_id", F.col("consensus").alias("human")), "post_id", "left") \
+        .withColumn("in_training", F.col("human").isNotNull()
+                    & (F.pmod(F.xxhash64("post_id"), F.lit(HOLDOUT_BUCKETS)) != 0))
+    train = labelled.filter("in_training").withColumn("class", (F.col("human") + 1).cast("double"))
+    pipeline = Pipeline(stages=[
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=CLASSIFIER_FEATURES),
+        IDF(inputCol="tf", outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="class", family="multinomial",
+                           maxIter=CLASSIFIER_ITERATIONS, regParam=CLASSIFIER_REGULARISATION),
+    ])
+    model = pipeline.fit(train)
+    from pyspark.ml.functions import vector_to_array
+    scored = model.transform(labelled)
+    return scored.select(
+        "post_id", (F.col("prediction").cast("int") - 1).alias("predicted"),
+        F.array_max(vector_to_array("probability")).alias("probability"),
+        "human", "in_training")
