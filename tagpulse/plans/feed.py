@@ -113,7 +113,7 @@ def score_with_custom_scorer(spark: SparkSession, tables: str, scorer=None) -> D
     comparable with ``score_post_polarity``.
     """
     if scorer is None:
-        from tagpulse.functions.reference_scorer import lexicon_scorer
+        from tagpulse.functions.rule_scorer import lexicon_scorer
         from tagpulse.operators.sentiment import lexicon_pairs
         scorer = lexicon_scorer(lexicon_pairs(common.lexicon(spark, tables)) or [])
     posts = distinct_posts(common.feed_for_text(spark, tables), ["text"])

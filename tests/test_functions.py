@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.hashtags import normalize_catalogue_tag, normalize_hashtag
 from tagpulse.functions.lines import first_field, rest_after_first_tab, second_field
-from tagpulse.functions.reference_scorer import hit_sum_and_hits
+from tagpulse.functions.rule_scorer import hit_sum_and_hits
 from tagpulse.functions.text import clean_text, clean_text_compat, flatten_newlines
 from tagpulse.operators.sentiment import score_texts_with_join, score_texts_with_map
 from tagpulse.plans.lines import line_defect
