@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.components import connected_components
 from tagpulse.operators.joins import broadcast_if_small
 from tagpulse.operators.posts import post_tags, tag_occurrences
 from tagpulse.plans import common
@@ -26,33 +27,10 @@ ROUNDS_PER_CHECKPOINT = 5
 EXPAND_MIN_POSTS = 20
 
 
-def _both_directions(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst")).unionByName(
-        edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst")))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """hashtag and component (smallest tag of its component) by min-label propagation."""
-    checkpoint_root(edges.sparkSession)
-    directed = _both_directions(edges).checkpoint(eager=True)
-    labels = directed.groupBy(F.col("src").alias("hashtag")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("component")).checkpoint(eager=True)
-    while True:
-        proposals = directed.join(labels.withColumnRenamed("hashtag", "dst"), "dst").groupBy(
-            F.col("src").alias("hashtag")).agg(F.min("component").alias("proposal"))
-        updated = labels.join(proposals, "hashtag").select(
-            "hashtag", F.least("component", "proposal").alias("component"),
-            (F.col("proposal") < F.col("component")).alias("_changed")).checkpoint(eager=True)
-        changed = updated.filter("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-
-
 def hashtag_components(spark: SparkSession, tables: str) -> DataFrame:
     """Tags joined by co-occurring in at least 5 posts, grouped into connected components."""
     edges = cooccurrence_counts(post_tags(common.feed(spark, tables), ()), min_posts=COMPONENT_MIN_POSTS)
-    labels = connected_components(edges)
+    labels = connected_components(edges, "tag_a", "tag_b").withColumnRenamed("node", "hashtag")
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select("hashtag", "component", "size")
 
