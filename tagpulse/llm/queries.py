@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import packing, simhash, token_counts, token_files, toxicity
+from tagpulse.llm import decontamination, packing, simhash, token_counts, token_files, toxicity
 from tagpulse.session import new_work_dir
 
 TOKEN_LIMIT = 4096
@@ -62,3 +62,10 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.evidence("text", model).alias("evidence"))
     return scored.select("doc_id", "held_out", model.value.probability("evidence").alias("score")) \
         .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document that holds a copy of a benchmark item, with the item and how alike they are."""
+    docs = documents(spark, tables)
+    found = decontamination.leaked_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
