@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, packing, simhash, token_counts, token_files, toxicity
+from tagpulse.llm import decontamination, packing, simhash, substring_dedup, token_counts, token_files, toxicity
 from tagpulse.session import new_work_dir
 
 TOKEN_LIMIT = 4096
@@ -69,3 +69,9 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     found = decontamination.leaked_items(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+
+
+def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words each document has and loses to earlier ones, and a digest of what is left."""
+    left = substring_dedup.remove_repeats(documents(spark, tables).select("doc_id", "text"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
