@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, packing, simhash, substring_dedup, token_counts, token_files, toxicity
+from tagpulse.llm import decontamination, packing, simhash, substring_dedup, token_counts, token_files, toxicity, warc
 from tagpulse.session import new_work_dir
 
 TOKEN_LIMIT = 4096
@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = toxicity.fit(docs, spark.read.parquet(f"{tables}/labels.parquet").filter(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.evidence("text", model).alias("evidence"))
-    return scored.select("doc_id", "held_out", model.value.probability("evidence").alias("score")) \
+    return scored.select("doc_id", "held_out", model.value.probability(F.col("evidence")).alias("score")) \
         .withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
@@ -75,3 +75,13 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """How many words each document has and loses to earlier ones, and a digest of what is left."""
     left = substring_dedup.remove_repeats(documents(spark, tables).select("doc_id", "text"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages to web archives and read back what each record holds or refers to."""
+    path = f"{new_work_dir(spark, 'archives')}/warc"
+    pages = spark.read.parquet(f"{tables}/pages.parquet")
+    warc.write_archives(pages.select("page_id", "url", F.encode("html", "UTF-8").alias("payload")), path)
+    number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).try_cast("bigint")
+    return warc.read_pages(spark, path).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))

@@ -43,7 +43,7 @@ def _scan(table: pa.Table, size: int) -> tuple:
     start, whole, key = window_keys(span_hashes(eights(data), starts, sizes), first, size)
     ids = table["id"].combine_chunks().fill_null(LAST).to_numpy()
     owner = ids[np.searchsorted(first, start, side="right") - 1] if len(start) else np.zeros(0, np.int64)
-    return data, (starts, sizes, first), (start, whole, key), ids, owner
+    return (data, at), (starts, sizes, first), (start, whole, key), ids, owner
 
 
 def _least(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +101,25 @@ def _kept(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, first: np.nda
     return pa.Array.from_buffers(pa.string(), len(first) - 1, [None, pa.py_buffer(at), pa.py_buffer(out)])
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """``docs`` with the words left in each text, joined by single spaces, and ``n_words`` and ``n_removed``.
+def _laid_out(data: np.ndarray, at: np.ndarray, starts: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """Each text as it was, but for the removed words and the white space after them."""
+    keeps = np.ones(int(at[-1]) + 1, np.int8)
+    edges = np.append(starts, at[-1])
+    gone = np.flatnonzero(~keep)
+    # A removed word reaches up to the next word, but not into the next text.
+    until = np.minimum(edges[gone + 1], at[np.searchsorted(at, starts[gone], side="right")])
+    keeps[ragged(starts[gone], until - starts[gone])] = 0
+    keeps[at[1:] - 1] = 0  # the line feed that closes each text
+    ends = np.append(0, np.cumsum(keeps[:-1], dtype=np.int64))[at].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(at) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data[: at[-1]][keeps[:-1] == 1])])
 
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
+                   layout: bool = False) -> DataFrame:
+    """``docs`` with the words left in each text, and ``n_words`` and ``n_removed``.
+
+    The words left are joined by single spaces; with ``layout`` the white
+    space between them stays, and a text that loses nothing is unchanged.
     Words are runs of anything but white space. Other columns stay as they
     are. A null text becomes an empty one; a document without an id comes
     after all others; documents with equal ids take nothing from each other.
@@ -132,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cleaned(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return result.empty_table()
-        data, (starts, sizes, first), (start, whole, _), ids, owner = _scan(table, window)
+        (data, at), (starts, sizes, first), (start, whole, _), ids, owner = _scan(table, window)
         known, least = _least(np.concatenate([whole, _cells(answers["hashes"], "<u8")]),
                               np.concatenate([owner, _cells(answers["ids"], "<i8")]))
         gone = start[least[np.searchsorted(known, whole)] < owner] if len(whole) else start
@@ -142,7 +158,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keep = np.cumsum(cover[:-1]) == 0
         left = np.append(0, np.cumsum(keep))[first]
         n_words = np.diff(first)
-        return pa.Table.from_arrays([table["id"], _kept(data, starts, sizes, first, keep), pa.array(n_words),
+        text = _laid_out(data, at, starts, keep) if layout else _kept(data, starts, sizes, first, keep)
+        return pa.Table.from_arrays([table["id"], text, pa.array(n_words),
                                      pa.array(n_words - np.diff(left)), table["rest"]], schema=result)
 
     kinds = dealt.select("id", "text", F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_removed"), "rest").schema

@@ -108,8 +108,9 @@ class Model:
         """Minus the logarithm of how many segments as good a clean text of that length holds by chance."""
         return F.lit(self.decay) * best - F.log(F.lit(self.rate) * F.greatest(n_words, F.lit(1)))
 
-    def probability(self, evidence: str) -> Column:
-        x = F.lit(self.bias) + F.lit(self.slope) * self.surprise(F.col(f"{evidence}.best"), F.col(f"{evidence}.n_words"))
+    def probability(self, evidence: Column) -> Column:
+        """That a text with this :func:`evidence` is toxic, from 0 to 1."""
+        x = F.lit(self.bias) + F.lit(self.slope) * self.surprise(evidence["best"], evidence["n_words"])
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
