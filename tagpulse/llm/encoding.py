@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tagpulse.llm.wordscan import IS_SPACE, eights, pieces, ragged, span_hashes, utf8
 
 #: Chunks kept at hand are two to this power, each with at most so many ids.
-SLOTS, WIDTH = 21, 12
+SLOTS, WIDTH = 22, 8
 
 #: Bytes of ASCII letters, of printable ASCII, and of ASCII signs that never continue a word.
 LETTER, PRINTED, SIGN = (np.zeros(256, bool) for _ in range(3))
@@ -89,14 +89,9 @@ class Encoder:
             begins = np.cumsum(lengths) - lengths
             counts[new], source[new] = lengths[place], begins[place]
         out_ends = np.cumsum(counts)
-        where = ragged(source, counts)
+        out = np.take(self.ids.reshape(-1), ragged(source, counts), mode="clip").astype(np.uint32)
         if len(new):
-            is_new = np.zeros(len(starts), bool)
-            is_new[new] = True
-            is_new = np.repeat(is_new, counts)
-            out = np.empty(len(where), np.uint32)
-            out[is_new] = fresh[where[is_new]]
-            out[~is_new] = self.ids.reshape(-1)[where[~is_new]]
+            out[ragged((out_ends - counts)[new], counts[new])] = fresh[ragged(begins[place], counts[new])]
             # Only now may the table change: the ids above were read from it.
             _, last = np.unique(slots[one][::-1], return_index=True)
             keep = len(one) - 1 - last
@@ -104,8 +99,6 @@ class Encoder:
             to, n = slots[one[keep]], lengths[keep]
             self.keys[to], self.counts[to] = hashes[one[keep]], n
             self.ids.reshape(-1)[ragged(to * WIDTH, n)] = fresh[ragged(begins[keep], n)]
-        else:
-            out = self.ids.reshape(-1)[where].astype(np.uint32)
         first = np.searchsorted(starts, at)
         return out, np.append(0, out_ends)[first]
 

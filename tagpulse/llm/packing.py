@@ -71,17 +71,18 @@ class Shard:
         norm = K1 * (1 - B + B * lengths / lengths.mean())
         self.score = weight[self.token] * often * (K1 + 1) / (often + norm[self.owner])
         self.first = np.searchsorted(self.owner, np.arange(len(docs) + 1))
-        self.by_token = np.argsort(self.token, kind="stable")
-        self.tokens = self.token[self.by_token]
+        small = self.token.astype(np.uint16) if len(weight) <= 1 << 16 else self.token  # sorted by counting
+        self.by_token = np.argsort(small, kind="stable")
+        self.tokens = small[self.by_token]
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Documents that share telling tokens with ``seed``, the most alike first (ties: the earlier one)."""
+    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
+        """Unused documents that share telling tokens with ``seed``, the most alike first."""
         own = slice(self.first[seed], self.first[seed + 1])
-        terms = self.token[own][np.argsort(-self.score[own], kind="stable")[:QUERY_TERMS]]
+        terms = self.token[own][np.argsort(-self.score[own], kind="stable")[:QUERY_TERMS]].astype(self.tokens.dtype)
         begin, end = np.searchsorted(self.tokens, terms), np.searchsorted(self.tokens, terms, side="right")
         found = np.concatenate([self.by_token[a:b] for a, b in zip(begin.tolist(), end.tolist())])
-        docs, place = np.unique(self.owner[found], return_inverse=True)
-        return docs[np.argsort(-np.bincount(place, self.score[found]), kind="stable")]
+        scores = np.bincount(self.owner[found], self.score[found], minlength=len(unused)) * unused
+        return np.argsort(-scores)[: np.count_nonzero(scores)]
 
 
 def reading_order(docs: list[np.ndarray], weight: np.ndarray, window: int = WINDOW) -> list[int]:
@@ -98,13 +99,12 @@ def reading_order(docs: list[np.ndarray], weight: np.ndarray, window: int = WIND
             order.append(seed)
             filled += len(docs[seed])
         end = -(-filled // window) * window
-        for other in shard.neighbours(seed).tolist():
+        for other in shard.neighbours(seed, unused).tolist():
             if filled >= end:
                 break
-            if unused[other]:
-                unused[other] = False
-                order.append(other)
-                filled += len(docs[other])
+            unused[other] = False
+            order.append(other)
+            filled += len(docs[other])
         while filled < end and len(order) < len(docs):
             # No neighbour is left: go on with the next unused document.
             while not unused[next_free]:
