@@ -224,13 +224,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     part = F.pmod(F.xxhash64("id"), F.lit(3))
     counts = rows.filter(part > 0).select("text", "label") \
         .mapInArrow(_document_counts, "level int, bucket bigint, seen bigint, toxic bigint") \
-        .groupBy("level", "bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toPandas()
+        .groupBy("level", "bucket").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic")).toArrow()
     seen, toxic = ([np.zeros(1 << bits, np.float32) for _, bits in LEVELS] for _ in range(2))
-    for level in range(len(LEVELS)):
-        own = counts[counts["level"] == level]
-        seen[level][own["bucket"]], toxic[level][own["bucket"]] = own["seen"], own["toxic"]
-    total = counts[counts["level"] == -1]
-    model = Model(seen, toxic, float((total["toxic"].sum() + 1) / (total["seen"].sum() + 10)))
+    level, bucket, n, bad = (counts[c].to_numpy() for c in ("level", "bucket", "seen", "toxic"))
+    for i in range(len(LEVELS)):
+        own = level == i
+        seen[i][bucket[own]], toxic[i][bucket[own]] = n[own], bad[own]
+    share = float((bad[level == -1].sum() + 1) / (n[level == -1].sum() + 10))
+    del counts, level, bucket, n, bad
+    model = Model(seen, toxic, share)
     context = docs.sparkSession.sparkContext
     draft = context.broadcast(model)
     bins = rows.filter(part == 0).select("label", evidence("text", draft).alias("e")) \
