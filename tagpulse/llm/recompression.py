@@ -86,13 +86,13 @@ def rounds_for(size: int) -> int:
     return max(1, (size // 6).bit_length() - 1)
 
 
-def window_keys(word: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every window of ``size`` words within a text: its first word, the hash of its words, and its key."""
+def window_keys(word: np.ndarray, first: np.ndarray, size: int, keys: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``size`` words within a text: its first word, the hash of its words, and its key (without ``keys``: that hash)."""
     n = len(word)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     start = np.flatnonzero(text[size - 1:] == text[: max(n - size + 1, 0)]) if n >= size else np.zeros(0, np.int64)
     whole = span_names(word, start, start + size)
-    if not len(start):
+    if not keys or not len(start):
         return start, whole, whole
     at = np.arange(n)
     symbols, levels = Symbols(word, at, at + 1, at, at + 1, text), []

@@ -28,7 +28,7 @@ from tagpulse.llm.wordscan import U64, close, eights, ragged, span_hashes, utf8,
 
 WINDOW = 13
 #: Text that a task holds at once.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 SENT = pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("ids", pa.binary())])
@@ -36,11 +36,11 @@ ANSWER = pa.schema([("block", pa.int64()), ("hashes", pa.binary()), ("ids", pa.b
 SENT_DDL, ANSWER_DDL = "bucket bigint, block bigint, hashes binary, ids binary", "block bigint, hashes binary, ids binary"
 
 
-def _scan(table: pa.Table, size: int) -> tuple:
-    """The bytes and words of a block's texts, its windows, and the id of the document of each window."""
+def _scan(table: pa.Table, size: int, keys: bool = True) -> tuple:
+    """The bytes and words of a block's texts, its windows (``keys``: with their keys), and the id of the document of each window."""
     data, at = utf8(close(table["text"].combine_chunks()))
     starts, sizes, first = words(data, at)
-    start, whole, key = window_keys(span_hashes(eights(data), starts, sizes), first, size)
+    start, whole, key = window_keys(span_hashes(eights(data), starts, sizes), first, size, keys)
     ids = table["id"].combine_chunks().fill_null(LAST).to_numpy()
     owner = ids[np.searchsorted(first, start, side="right") - 1] if len(start) else np.zeros(0, np.int64)
     return (data, at), (starts, sizes, first), (start, whole, key), ids, owner
@@ -148,7 +148,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cleaned(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return result.empty_table()
-        (data, at), (starts, sizes, first), (start, whole, _), ids, owner = _scan(table, window)
+        (data, at), (starts, sizes, first), (start, whole, _), ids, owner = _scan(table, window, keys=False)
         known, least = _least(np.concatenate([whole, _cells(answers["hashes"], "<u8")]),
                               np.concatenate([owner, _cells(answers["ids"], "<i8")]))
         gone = start[least[np.searchsorted(known, whole)] < owner] if len(whole) else start
