@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 
 U64 = np.uint64
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 #: Bytes that separate words: space, tab, LF, VT, FF and CR.
 IS_SPACE = np.zeros(256, bool)
