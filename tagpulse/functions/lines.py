@@ -48,14 +48,14 @@ def parse_total_field(field: Column | str) -> Column:
     Null when missing, empty, not an integer, or outside the 64-bit range.
     """
     t = F.regexp_replace(_col(field), r"^\s+|\s+$", "")
-    return F.when(t.rlike(r"^-?[0-9]+$"), _try_bigint(t))
+    return F.when(t.rlike(r"^-?[0-9]+\z"), _try_bigint(t))
 
 
 # The body of a sentiment report line: '[' total ',' '[' labels ']' ']', with
 # spaces allowed around every number, comma and bracket. The label list is
 # checked piece by piece so that very long lists need no backtracking.
-_BODY = r"^ *\[ *(-?[0-9]+) *, *\[([-0-9, ]*)\] *\] *$"
-_LABEL = r"^ *-?[0-9]+ *$"
+_BODY = r"^ *\[ *(-?[0-9]+) *, *\[([-0-9, ]*)\] *\] *\z"
+_LABEL = r"^ *-?[0-9]+ *\z"
 
 
 def parse_sentiment_body(body: Column | str) -> Column:
@@ -69,6 +69,6 @@ def parse_sentiment_body(body: Column | str) -> Column:
     labels = F.when(empty_list, F.array().cast("array<int>")).otherwise(
         F.transform(pieces, lambda p: _try_int(F.trim(p))))
     total = _try_bigint(F.regexp_extract(b, _BODY, 1))
-    return F.when(well_formed, F.struct(total.alias("total"), labels.alias("labels"))).otherwise(
+    return F.when(well_formed & total.isNotNull(), F.struct(total.alias("total"), labels.alias("labels"))).otherwise(
         F.struct(F.lit(None).cast("bigint").alias("total"),
                  F.lit(None).cast("array<int>").alias("labels")))

@@ -15,6 +15,7 @@ lexicon held as a map literal; no Python runs per row.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ from tagpulse.functions.text import clean_text
 
 # Words that flip the next hit: no, not, never.
 NEGATORS = ("no", "not", "never")
+# Lexicon words in one map literal.
+WORDS_PER_MAP = 200
 
 
 def _col(c: Column | str) -> Column:
@@ -41,19 +44,25 @@ def tokens(clean: Column | str) -> Column:
     return F.coalesce(F.filter(pieces, lambda p: p != ""), F.array().cast("array<string>"))
 
 
-def lexicon_map(pairs: Iterable[tuple[str, int]]) -> Column:
-    """A map literal word -> score from (word, score) pairs."""
+def lexicon_maps(pairs: Iterable[tuple[str, int]]) -> Column:
+    """Array of map literals word -> score; the CRC-32 of a word picks its map.
+
+    A lookup in a map literal reads one entry after another, so a large
+    lexicon is spread over many small maps.
+    """
     pairs = list(pairs)
-    if not pairs:
-        return F.create_map().cast("map<string,int>")
-    words = F.array(*[F.lit(w) for w, _ in pairs])
-    scores = F.array(*[F.lit(int(s)) for _, s in pairs])
-    return F.map_from_arrays(words, scores)
+    count = len(pairs) // WORDS_PER_MAP + 1
+    maps: list[list[tuple[str, int]]] = [[] for _ in range(count)]
+    for word, score in pairs:
+        maps[zlib.crc32(word.encode()) % count].append((word, int(score)))
+    return F.array(*(F.map_from_arrays(
+        F.array(*(F.lit(w) for w, _ in part)).cast("array<string>"),
+        F.array(*(F.lit(s) for _, s in part)).cast("array<int>")) for part in maps))
 
 
 def token_scores(toks: Column, lex: Column) -> Column:
     """Per token: its lexicon score, or null when it is not a hit (one lookup per token)."""
-    return F.transform(toks, lambda t: F.element_at(lex, t).cast("long"))
+    return F.transform(toks, lambda t: F.element_at(F.get(lex, (F.crc32(t) % F.size(lex)).cast("int")), t).cast("long"))
 
 
 def token_negated(toks: Column, scores: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.sentiment import (
     NEGATORS,
-    lexicon_map,
+    lexicon_maps,
     polarity,
     sentiment_label,
     tokens,
@@ -32,10 +32,16 @@ from tagpulse.operators.joins import broadcast_if_small, collect_if_small
 MAP_LEXICON_LIMIT = 5_000
 
 
+def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
+    """``word`` in lower case and ``score``; of words that differ only in case the first spelling counts."""
+    return lexicon.filter(F.col("word").isNotNull() & F.col("score").isNotNull()) \
+        .groupBy(F.lower("word").alias("_lower")).agg(F.min_by("score", "word").alias("score")) \
+        .select(F.col("_lower").alias("word"), "score")
+
+
 def lexicon_pairs(lexicon: DataFrame, limit: int = MAP_LEXICON_LIMIT) -> list[tuple[str, int]] | None:
     """(word, score) pairs when the lexicon has at most ``limit`` words, else None."""
-    rows = collect_if_small(lexicon.select(F.lower("word").alias("word"), "score")
-                            .filter(F.col("word").isNotNull() & F.col("score").isNotNull()), limit)
+    rows = collect_if_small(normalized_lexicon(lexicon), limit)
     return None if rows is None else [(r["word"], int(r["score"])) for r in rows]
 
 
@@ -46,7 +52,7 @@ def _finish(df: DataFrame) -> DataFrame:
 
 def score_texts_with_map(df: DataFrame, pairs: Sequence[tuple[str, int]], text_col: str = "text") -> DataFrame:
     """Add hit_sum, hits, negated_hits, polarity and label (lexicon inlined)."""
-    return _finish(with_score_parts(df, text_col, lexicon_map(pairs)))
+    return _finish(with_score_parts(df, text_col, lexicon_maps(pairs)))
 
 
 def score_texts_with_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str],
@@ -56,7 +62,7 @@ def score_texts_with_join(df: DataFrame, lexicon: DataFrame, key: Sequence[str],
     ``key`` must identify rows of ``df``.
     """
     key = list(key)
-    lex = lexicon.select(F.lower("word").alias("token"), F.col("score").cast("long").alias("score"))
+    lex = normalized_lexicon(lexicon).select(F.col("word").alias("token"), F.col("score").cast("long").alias("score"))
     toks = tokens(clean_text(F.col(text_col)))
     negators = F.array(*[F.lit(n) for n in NEGATORS])
     exploded = df.select(*key, F.posexplode(toks).alias("pos", "token"), toks.alias("_toks")) \

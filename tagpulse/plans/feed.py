@@ -114,7 +114,11 @@ def score_with_custom_scorer(spark: SparkSession, tables: str, scorer=None) -> D
     """
     if scorer is None:
         from tagpulse.functions.rule_scorer import lexicon_scorer
+        from tagpulse.operators.joins import BROADCAST_ROW_LIMIT
         from tagpulse.operators.sentiment import lexicon_pairs
-        scorer = lexicon_scorer(lexicon_pairs(common.lexicon(spark, tables)) or [])
+        pairs = lexicon_pairs(common.lexicon(spark, tables), BROADCAST_ROW_LIMIT)
+        if pairs is None:
+            raise ValueError(f"the plain scorer holds its lexicon in memory: at most {BROADCAST_ROW_LIMIT} words")
+        scorer = lexicon_scorer(pairs)
     posts = distinct_posts(common.feed_for_text(spark, tables), ["text"])
     return score_with(posts, scorer, "text", "score").select("post_id", "score")

@@ -63,6 +63,8 @@ def weighted_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still change after {RANK_MAX_ROUNDS} rounds")
     return ranks.join(nodes, "hashtag").select("hashtag", "rank", F.col("degree").cast("bigint"))
 
 

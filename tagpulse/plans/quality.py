@@ -61,7 +61,7 @@ def verify_entity_offsets(spark: SparkSession, tables: str) -> DataFrame:
         span = F.substring(F.col("text"), start + 1, end - start)
         ok = (start.isNotNull() & end.isNotNull() & (start >= 0) & (end - start == F.length(h["text"]) + 1)
               & (F.length(F.col("text")) >= end)
-              & span.rlike(f"^{sign}") & (F.substring(span, 2, 1_000_000) == h["text"]))
+              & span.rlike(f"^{sign}") & (F.substring(span, F.lit(2), F.length(span)) == h["text"]))
         return ~F.coalesce(ok, F.lit(False))
 
     hashtags = F.col("entities.hashtags")

@@ -1,15 +1,16 @@
-"""Merge each day's landed feed rows into a persistent posts table keyed by post id.
+"""Merge each day's newly landed feed rows into a persistent posts table keyed by post id.
 
 Increments are the UTC days of ``received_at``, applied in day order. The
-table is kept as versions, ``<table>/day=<yyyy-mm-dd>``: version d is
-version d-1 with increment d merged in. A day whose version exists is
-already merged, so re-running changes nothing, and after a stop the next
-run resumes at the first day without a version.
+table is kept as versions, ``<table>/version=<n>``: each holds the posts
+after one more increment and the landed files that this increment merged. A
+file is merged once, so re-running changes nothing; files that land later,
+for a new day or an old one, make further increments; and after a stop the
+next run goes on with what has not been merged.
 
 Merge rule: an unseen post is inserted with its earliest delivery in the
-increment; a known post keeps its stored values and adds the increment's
-records to ``deliveries``. After all days the table equals the ingested
-posts table.
+increment; a known post keeps its stored values, unless the increment brings
+an earlier delivery, and adds the increment's records to ``deliveries``. So
+the table always equals the ingested posts table over the files merged.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tagpulse.streaming.batches import exists
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, author_id bigint, text string, "
                 "hashtags array<string>, deliveries bigint, is_repost boolean")
+FILES_SCHEMA = "_day date, landed_file string"
 
 
 def merge_increment(table: DataFrame | None, increment: DataFrame) -> DataFrame:
@@ -31,35 +33,38 @@ def merge_increment(table: DataFrame | None, increment: DataFrame) -> DataFrame:
     new = ingest_posts(increment)
     if table is None:
         return new
-    added = new.select("post_id", F.col("deliveries").alias("_more"))
-    kept = table.join(added, "post_id", "left").withColumn(
-        "deliveries", F.col("deliveries") + F.coalesce("_more", F.lit(0))).drop("_more")
-    fresh = new.join(table.select("post_id"), "post_id", "left_anti")
-    return kept.unionByName(fresh)
+    values = [c for c in new.columns if c not in ("post_id", "deliveries")]
+    return table.unionByName(new).groupBy("post_id").agg(
+        F.min_by(F.struct(*values), "received_at").alias("_first"), F.sum("deliveries").alias("deliveries")) \
+        .select("post_id", "_first.*", "deliveries").select(new.columns)
 
 
-def version_path(table_root: str, day) -> str:
-    return f"{table_root.rstrip('/')}/day={day.isoformat()}"
+def _versions(spark: SparkSession, table_root: str) -> int:
+    """The number of complete versions; the list of merged files is written last."""
+    number = 0
+    while exists(spark, f"{table_root}/version={number}/files/_SUCCESS"):
+        number += 1
+    return number
 
 
 def upsert_days(spark: SparkSession, feed: DataFrame, table_root: str) -> DataFrame:
-    """Merge every day of ``feed`` not yet merged into the table at ``table_root``; return the newest version."""
+    """Merge every landed file of ``feed`` not yet merged into the table at ``table_root``; return the newest version."""
+    root = table_root.rstrip("/")
     records = valid_records(feed).withColumn("_day", utc_day("received_at"))
+    version = _versions(spark, root)
+    if version:
+        merged = spark.read.schema(FILES_SCHEMA).parquet(*(f"{root}/version={n}/files" for n in range(version)))
+        records = records.join(merged, ["_day", "landed_file"], "left_anti")
     # One row per calendar day: bounded by the time span, not the data volume.
-    days = sorted(r[0] for r in records.select("_day").distinct().collect())
-    previous = None
-    for day in days:
-        path = version_path(table_root, day)
-        if exists(spark, f"{path}/_SUCCESS"):
-            previous = path
-            continue
-        table = spark.read.schema(POSTS_SCHEMA).parquet(previous) if previous else None
-        merged = merge_increment(table, records.filter(F.col("_day") == F.lit(day)).drop("_day"))
-        merged.write.mode("overwrite").parquet(path)
-        previous = path
-    if previous is None:
+    for day in sorted(r[0] for r in records.select("_day").distinct().collect()):
+        increment = records.filter(F.col("_day") == F.lit(day))
+        table = spark.read.schema(POSTS_SCHEMA).parquet(f"{root}/version={version - 1}/posts") if version else None
+        merge_increment(table, increment.drop("_day")).write.mode("overwrite").parquet(f"{root}/version={version}/posts")
+        increment.select("_day", "landed_file").distinct().write.mode("overwrite").parquet(f"{root}/version={version}/files")
+        version += 1
+    if not version:
         return spark.createDataFrame([], POSTS_SCHEMA)
-    return spark.read.schema(POSTS_SCHEMA).parquet(previous)
+    return spark.read.schema(POSTS_SCHEMA).parquet(f"{root}/version={version - 1}/posts")
 
 
 def upsert_posts_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,18 +1,61 @@
-"""Day-by-day merging equals one-shot ingest, and re-running is a no-op."""
+"""Merging landed files into the posts table, whenever they land."""
 
 from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
+from tagpulse.operators.posts import ingest_posts
 from tagpulse.plans import feed, upsert
 from tests.compare import spark_rows
 
 
-def test_upsert_equals_ingest_and_reruns_change_nothing(spark, tables):
-    folder = tables["odd"]
-    root = tempfile.mkdtemp(prefix="run-upsert-") + "/posts"
-    raw = feed.common.feed(spark, folder)
-    first = spark_rows(upsert.upsert_days(spark, raw, root))
-    assert first == spark_rows(feed.ingest_post_feed(spark, folder))
-    again = spark_rows(upsert.upsert_days(spark, raw, root))
-    assert again == first
+def new_table() -> str:
+    return tempfile.mkdtemp(prefix="run-upsert-") + "/posts"
+
+
+@pytest.fixture(scope="module")
+def some_days(spark, tables):
+    """The feed of four days, enough for several increments."""
+    raw = feed.common.feed(spark, tables["sf0.001"])
+    return raw.filter("received_at < timestamp'2026-03-06 00:00:00'").cache()
+
+
+def test_upsert_equals_ingest_and_reruns_change_nothing(spark, some_days):
+    root = new_table()
+    first = spark_rows(upsert.upsert_days(spark, some_days, root))
+    assert first == spark_rows(ingest_posts(some_days))
+    versions = upsert._versions(spark, root)
+    assert versions >= 3
+    assert spark_rows(upsert.upsert_days(spark, some_days, root)) == first
+    assert upsert._versions(spark, root) == versions
+
+
+def test_files_that_land_later_are_merged(spark, some_days):
+    """A run at noon, then one after the day is over, then a file of an old day."""
+    root = new_table()
+    late = some_days.filter("received_at < timestamp'2026-03-03 12:00:00'").agg(F.min("landed_file")).first()[0]
+    on_time = some_days.filter(F.col("landed_file") != late)
+    noon = on_time.filter("received_at < timestamp'2026-03-04 12:00:00'")
+    assert spark_rows(upsert.upsert_days(spark, noon, root)) == spark_rows(ingest_posts(noon))
+    assert spark_rows(upsert.upsert_days(spark, on_time, root)) == spark_rows(ingest_posts(on_time))
+    assert spark_rows(upsert.upsert_days(spark, some_days, root)) == spark_rows(ingest_posts(some_days))
+
+
+def test_a_stop_between_days_is_made_up_for(spark, some_days, monkeypatch):
+    root, merge, calls = new_table(), upsert.merge_increment, []
+
+    def stopping(table, increment):
+        calls.append(1)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return merge(table, increment)
+
+    monkeypatch.setattr(upsert, "merge_increment", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        upsert.upsert_days(spark, some_days, root)
+    monkeypatch.setattr(upsert, "merge_increment", merge)
+    assert upsert._versions(spark, root) == 2
+    assert spark_rows(upsert.upsert_days(spark, some_days, root)) == spark_rows(ingest_posts(some_days))
