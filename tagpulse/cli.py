@@ -19,12 +19,12 @@ import argparse
 
 from pyspark.sql import functions as F
 
-from tagpulse.plans import common, feed, labels, lines, quality, reports, tags, topics
+from tagpulse.plans import common, digest, feed, graph, labels, lines, quality, reports, tags, topics, upsert
 from tagpulse.session import build_session
 from tagpulse.sinks.reports import write_capture
 from tagpulse.sources.text import read_report_lines
 
-MODULES = (feed, labels, lines, quality, reports, tags, topics)
+MODULES = (digest, feed, graph, labels, lines, quality, reports, tags, topics, upsert)
 
 
 def _job(name: str):
