@@ -16,10 +16,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tagpulse.functions.hashtags import normalize_hashtag
 
 REQUIRED = ("post_id", "created_at", "received_at")
+# Types whose aggregation buffers a hash aggregation can update in place.
+FIXED_SIZE = (T.IntegralType, T.FractionalType, T.BooleanType, T.DateType, T.TimestampType)
 
 
 def valid_records(feed: DataFrame) -> DataFrame:
@@ -59,14 +62,14 @@ def first_deliveries(feed: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     return out
 
 
-def ingest_posts(feed: DataFrame) -> DataFrame:
-    """The clean posts table keyed by post_id (first delivery of every post)."""
-    firsts = first_deliveries(feed, ["created_at", "author_id", "text", "entities", "repost_of"])
+def ingest_posts(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The clean posts table keyed by post_id (first delivery of every post), with its ``carry`` columns last."""
+    firsts = first_deliveries(feed, ["created_at", "author_id", "text", "entities", "repost_of", *carry])
     return firsts.select(
         "post_id", "created_at", "received_at", "author_id", "text",
         normalized_tags("entities").alias("hashtags"),
         F.col("deliveries").cast("bigint").alias("deliveries"),
-        F.col("repost_of").isNotNull().alias("is_repost"),
+        F.col("repost_of").isNotNull().alias("is_repost"), *carry,
     )
 
 
@@ -77,12 +80,15 @@ def distinct_posts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     derived per record (tag arrays, scores). Deriving them before this
     aggregation keeps the shuffle to ids and small values; ``min_by`` on
     ``received_at`` picks the first delivery, and records tying on it are
-    identical.
+    identical. Columns of fixed size are aggregated one by one, which needs
+    no sort.
     """
     cols = [c for c in columns if c not in ("post_id", "received_at")]
     recs = valid_records(df)
     if not cols:
         return recs.select("post_id").distinct()
+    if all(isinstance(recs.schema[c].dataType, FIXED_SIZE) for c in cols):
+        return recs.groupBy("post_id").agg(*(F.min_by(c, "received_at").alias(c) for c in cols))
     return (recs.groupBy("post_id")
             .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("_first"))
             .select("post_id", "_first.*"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.operators.joins import collect_if_small
 from tagpulse.operators.posts import (
     distinct_posts,
     normalized_tags,
@@ -19,10 +20,12 @@ from tagpulse.operators.posts import (
     valid_records,
 )
 from tagpulse.operators.sentiment import lexicon_pairs, score_texts_with_join, score_texts_with_map
-from tagpulse.operators.topics import match_topics, normalized_catalogue, track_list
+from tagpulse.operators.topics import catalogue_tags, match_topics, normalized_catalogue, track_list
 from tagpulse.sources.tables import read_table
 
 SCORE_COLUMNS = ("hit_sum", "hits", "negated_hits", "polarity", "label")
+# Catalogues of up to this many hashtags are looked up while scanning the feed.
+SCAN_TAG_LIMIT = 10_000
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,7 +63,7 @@ def score_records(records: DataFrame, lex: DataFrame, key: Sequence[str],
     return score_texts_with_join(records, lex, key, text_col).drop(text_col)
 
 
-def first_delivery_scores(feed_df: DataFrame, lex: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def scored_posts(feed_df: DataFrame, lex: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per post: ``carry`` and the scores of its first delivery's text.
 
     With a small lexicon each record is scored before the deduplicating
@@ -76,9 +79,19 @@ def first_delivery_scores(feed_df: DataFrame, lex: DataFrame, carry: Sequence[st
     return score_texts_with_join(firsts, lex, ["post_id"], "text").drop("text")
 
 
-def scored_posts(feed_df: DataFrame, lex: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per post with its scores and ``carry`` columns."""
-    return first_delivery_scores(feed_df, lex, carry)
+def without_unmatched(records: DataFrame, cat: DataFrame) -> DataFrame:
+    """Records with null ``text`` and ``hashtags`` where no hashtag is in the catalogue.
+
+    The records themselves stay, so a post whose first delivery matches
+    nothing is not mistaken for a later delivery. With a catalogue too large
+    to look up here nothing changes; the join that follows does the work.
+    """
+    tags = collect_if_small(catalogue_tags(cat), SCAN_TAG_LIMIT)
+    if tags is None:
+        return records
+    listed = F.exists("hashtags", lambda tag: tag.isin([r[0] for r in tags]))
+    return records.withColumn("_listed", listed).withColumns(
+        {c: F.when(F.col("_listed"), F.col(c)) for c in ("text", "hashtags")}).drop("_listed")
 
 
 def scored_matches(feed_df: DataFrame, cat: DataFrame, lex: DataFrame,
@@ -88,10 +101,10 @@ def scored_matches(feed_df: DataFrame, cat: DataFrame, lex: DataFrame,
     Columns: post_id, tag_pos, topic, hashtag, ``carry``, hit_sum, hits,
     negated_hits, polarity, label. Tags and scores come from each post's
     first delivery; the catalogue join runs after the deduplication, on
-    one row per tag.
+    one row per tag. Texts that can match no topic are not scored.
     """
-    posts = first_delivery_scores(feed_df, lex, [*carry, "entities"])
-    posts = posts.withColumn("hashtags", normalized_tags("entities")).drop("entities")
+    records = feed_df.withColumn("hashtags", normalized_tags("entities"))
+    posts = scored_posts(without_unmatched(records, cat), lex, [*carry, "hashtags"])
     occ = tag_occurrences(posts, carry=[*carry, *SCORE_COLUMNS])
     return match_topics(occ, cat)
 

@@ -27,6 +27,7 @@ from tagpulse.operators.sentiment import label_counts, with_shares
 from tagpulse.operators.topics import catalogue_tags
 from tagpulse.plans import common
 from tagpulse.plans.tags import distinct_pairs
+from tagpulse.session import checkpoint_root
 
 TOP_AUTHORS = 5
 TOP_COMPANIONS = 20
@@ -138,14 +139,13 @@ def approx_polarity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 def most_polar_posts(spark: SparkSession, tables: str) -> DataFrame:
     """Per topic: the five most positive and five most negative posts with their text."""
     tp = topic_posts(_matches(spark, tables, carry=()))
-    pos = top_n_per_group(tp.filter(F.col("polarity") > 0), ["topic"],
-                          [F.col("polarity").desc(), F.col("post_id").asc()], POLAR_EXAMPLES) \
-        .withColumn("direction", F.lit("positive"))
-    neg = top_n_per_group(tp.filter(F.col("polarity") < 0), ["topic"],
-                          [F.col("polarity").asc(), F.col("post_id").asc()], POLAR_EXAMPLES) \
-        .withColumn("direction", F.lit("negative"))
-    chosen = pos.unionByName(neg).select("topic", "direction", "rank", "post_id", "polarity")
-    # At most ten posts per topic: fetch their text with a size-checked broadcast semi join.
+    polar = tp.filter(F.col("polarity") != 0).withColumn(
+        "direction", F.when(F.col("polarity") > 0, "positive").otherwise("negative"))
+    checkpoint_root(spark)
+    # At most ten posts per topic, kept so that the feed is scored once; their text is fetched
+    # with a size-checked broadcast semi join.
+    chosen = top_n_per_group(polar, ["topic", "direction"], [F.abs("polarity").desc(), F.col("post_id").asc()],
+                             POLAR_EXAMPLES).select("topic", "direction", "rank", "post_id", "polarity").checkpoint()
     ids = broadcast_if_small(chosen.select("post_id").distinct())
     texts = distinct_posts(valid_records(common.feed(spark, tables)).join(ids, "post_id", "left_semi"), ["text"])
     return chosen.join(texts, "post_id", "left").select("topic", "direction", "rank", "post_id", "polarity", "text")
