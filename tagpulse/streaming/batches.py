@@ -38,6 +38,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it is there."""
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was finished."""
+    fs, jpath = _fs(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(jpath) or ())
+
+
 def batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
 
