@@ -11,6 +11,10 @@
     python -m tagpulse.cli dedupe-posts <landing> <posts output> <checkpoint>
     python -m tagpulse.cli score-posts <landing> <tables folder> <scores output> <checkpoint>
     python -m tagpulse.cli relay <landing> <tables folder> <lines output> <checkpoint>
+    python -m tagpulse.cli ingest <landing> <posts output> <quarantine output> <account output>
+    python -m tagpulse.cli hashtag-flow <landing> <tables folder> <work folder> <chart output>
+    python -m tagpulse.cli sentiment-flow <landing> <tables folder> <work folder> <chart output>
+    python -m tagpulse.cli revise-topic-sentiment <tables folder> <revisions table>
 """
 
 from __future__ import annotations
@@ -19,12 +23,13 @@ import argparse
 
 from pyspark.sql import functions as F
 
-from tagpulse.plans import common, digest, feed, graph, labels, lines, quality, reports, tags, topics, upsert
+from tagpulse.plans import common, digest, feed, graph, labels, lines, quality, reports, revisions, tags, topics, upsert
+from tagpulse.plans.ingest import ingest_landed_files
 from tagpulse.session import build_session
 from tagpulse.sinks.reports import write_capture
 from tagpulse.sources.text import read_report_lines
 
-MODULES = (digest, feed, graph, labels, lines, quality, reports, tags, topics, upsert)
+MODULES = (digest, feed, graph, labels, lines, quality, reports, revisions, tags, topics, upsert)
 
 
 def _job(name: str):
@@ -85,9 +90,20 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("tables")
     p.add_argument("out")
     p.add_argument("checkpoint")
+    p = sub.add_parser("ingest")
+    for name in ("landing", "posts_out", "quarantine_out", "out"):
+        p.add_argument(name)
+    for command in ("hashtag-flow", "sentiment-flow"):
+        p = sub.add_parser(command)
+        for name in ("landing", "tables", "work", "out"):
+            p.add_argument(name)
+    p = sub.add_parser("revise-topic-sentiment")
+    p.add_argument("tables")
+    p.add_argument("table")
     args = parser.parse_args(argv)
 
     spark = build_session(f"tagpulse-{args.command}")
+    from tagpulse.streaming import flows
     from tagpulse.streaming import posts as post_jobs
     from tagpulse.streaming import relay_reports
 
@@ -121,6 +137,16 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "relay":
         post_jobs.run_relay_tagged_lines(spark, args.landing, common.tracked(spark, args.tables), args.out,
                                          f"{args.out}-rows", args.checkpoint, f"{args.checkpoint}-seen")
+    elif args.command == "ingest":
+        ingest_landed_files(spark, args.landing, args.posts_out, args.quarantine_out).write.parquet(args.out)
+    elif args.command == "hashtag-flow":
+        flows.hashtag_flow(spark, args.landing, common.tracked(spark, args.tables), args.work).write.parquet(args.out)
+    elif args.command == "sentiment-flow":
+        flows.sentiment_flow(spark, args.landing, common.catalogue(spark, args.tables), common.lexicon(spark, args.tables),
+                             args.work).write.parquet(args.out)
+    elif args.command == "revise-topic-sentiment":
+        revisions.revise_topic_sentiment(spark, common.feed_for_text(spark, args.tables), common.catalogue(spark, args.tables),
+                                         common.lexicon(spark, args.tables), args.table)
     spark.stop()
 
 

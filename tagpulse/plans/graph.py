@@ -37,35 +37,33 @@ def hashtag_components(spark: SparkSession, tables: str) -> DataFrame:
 
 def weighted_rank(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
     """hashtag, rank and degree: the fixed point of damped rank propagation over weighted edges."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     directed = edges.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("posts").alias("w")) \
-        .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), F.col("posts").alias("w")))
+        .unionByName(edges.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), F.col("posts").alias("w"))) \
+        .checkpoint()
     strength = directed.groupBy("src").agg(F.sum("w").alias("strength"), F.count(F.lit(1)).alias("degree"))
-    # Each edge carries rank from src to dst in proportion to w / W(src).
-    flows = directed.join(strength, "src").select("src", "dst", (F.col("w") / F.col("strength")).alias("share")) \
-        .checkpoint(eager=True)
-    nodes = strength.select(F.col("src").alias("hashtag"), "degree").checkpoint(eager=True)
+    # Each edge carries rank from src to dst in proportion to w / W(src). A node's row for itself carries
+    # its state, so that a round reads the ranks of the last one once.
+    own = strength.select("src", F.col("src").alias("dst"), F.lit(0.0).alias("share"), "degree")
+    flows = directed.join(strength.drop("degree"), "src").select(
+        "src", "dst", (F.col("w") / F.col("strength")).alias("share"), F.lit(None).cast("bigint").alias("degree")) \
+        .unionByName(own).checkpoint()
+    nodes = flows.filter("degree is not null").select(F.col("src").alias("hashtag"), "degree")
     n = nodes.count()
-    base = (1.0 - damping) / n
-    ranks = nodes.select("hashtag", F.lit(1.0 / n).alias("rank"))
+    start = F.lit(1.0 / n if n else 0.0)
+    ranks = nodes.select("hashtag", "degree", start.alias("rank"))
     for round_no in range(1, RANK_MAX_ROUNDS + 1):
-        incoming = flows.join(ranks.withColumnRenamed("hashtag", "src"), "src").groupBy(
-            F.col("dst").alias("hashtag")).agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
-        new = nodes.join(incoming, "hashtag", "left").select(
-            "hashtag", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        sums = flows.join(ranks.select(F.col("hashtag").alias("src"), "rank"), "src") \
+            .groupBy(F.col("dst").alias("hashtag")).agg(
+                F.max("degree").alias("degree"), F.sum(F.col("rank") * F.col("share")).alias("inflow"),
+                F.max(F.when(F.col("degree").isNotNull(), F.col("rank"))).alias("before"))
+        ranks = sums.select("hashtag", "degree", ((1.0 - damping) * start + damping * F.col("inflow")).alias("rank"), "before")
         if round_no % ROUNDS_PER_CHECKPOINT == 0:
-            new = new.checkpoint(eager=True)
-            delta = new.join(ranks.withColumnRenamed("rank", "old"), "hashtag").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0]
-            ranks = new
-            if delta is None or delta < RANK_TOLERANCE:
-                break
-        else:
-            ranks = new
-    else:
-        raise RuntimeError(f"ranks still change after {RANK_MAX_ROUNDS} rounds")
-    return ranks.join(nodes, "hashtag").select("hashtag", "rank", F.col("degree").cast("bigint"))
+            ranks = ranks.checkpoint()
+            change = ranks.agg(F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank"))).first()[0]
+            if change is None or change < RANK_TOLERANCE:
+                return ranks.select("hashtag", "rank", F.col("degree").cast("bigint"))
+    raise RuntimeError(f"ranks still change after {RANK_MAX_ROUNDS} rounds")
 
 
 def hashtag_rank(spark: SparkSession, tables: str) -> DataFrame:
