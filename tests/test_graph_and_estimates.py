@@ -155,5 +155,5 @@ def test_classifier_beats_majority_on_held_out_posts(spark, tables):
     for r in rows:
         counts[r["human"]] += 1
     majority = max(counts.values()) / len(rows)
-    assert accuracy >= majority - 0.05
+    assert accuracy > majority
     assert out.count() == out.select("post_id").distinct().count()
