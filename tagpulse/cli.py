@@ -108,19 +108,19 @@ def main(argv: list[str] | None = None) -> None:
     from tagpulse.streaming import relay_reports
 
     if args.command == "run":
-        _job(args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        _job(args.job)(spark, args.tables).write.parquet(args.out)
     elif args.command == "hashtag-chart":
         reports.hashtag_chart_data(reports.parse_hashtag_lines(_report_table(spark, args.reports))) \
-            .write.mode("overwrite").parquet(args.out)
+            .write.parquet(args.out)
     elif args.command == "sentiment-chart":
         reports.sentiment_chart_data(reports.parse_sentiment_lines(_report_table(spark, args.reports))) \
-            .write.mode("overwrite").parquet(args.out)
+            .write.parquet(args.out)
     elif args.command == "capture":
         write_capture(feed.capture_topic_matches(spark, args.tables), args.out)
     elif args.command == "quarantine":
         checked = lines.tagged_lines(spark, args.tables).withColumn("reason", lines.line_defect(F.col("line")))
-        checked.filter(F.col("reason").isNull()).select("line").write.mode("overwrite").text(args.clean_out)
-        checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(args.quarantine_out)
+        checked.filter(F.col("reason").isNull()).select("line").write.text(args.clean_out)
+        checked.filter(F.col("reason").isNotNull()).write.parquet(args.quarantine_out)
     elif args.command == "batch-hashtag-counts":
         relay_reports.run_batch_hashtag_counts(spark, args.landing, args.out, args.checkpoint)
     elif args.command == "batch-topic-sentiment":
