@@ -1,13 +1,12 @@
 """Benchmark items that occur in training documents, exactly or edited.
 
-Runs of three words that are rare in the corpus serve as seeds: a document
-that holds such a run of a test item is aligned with the item around that
-place, word by word, by the method of Smith and Waterman. The score of the
-best alignment, as a share of what an exact copy gets, tells copies with
-changed, missing or added words from chance.
-
-Of every few neighbouring runs of an item the rarest one is a seed, however
-frequent it is, so any stretch of seven unchanged words leads to an alignment.
+Every run of three words of a test item is a seed: a document that holds such
+a run is aligned with the item around that place, word by word, by the method
+of Smith and Waterman. The score of the best alignment, as a share of what an
+exact copy gets, tells copies with changed, missing or added words from chance.
+
+No seed is left out for being frequent, so any three unchanged words in a row
+lead to an alignment, wherever the edits of a copy fall.
 """
 
 from __future__ import annotations
@@ -20,17 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.llm.toxicity import GAP
-from tagpulse.llm.wordscan import LOWER, P1, close, eights, pieces, scramble, span_hashes, utf8, words
+from tagpulse.llm.wordscan import LOWER, P1, close, eights, pieces, ragged, scramble, span_hashes, utf8, words
 
 SEED_WORDS = 3
-#: Of so many neighbouring runs the rarest is a seed.
-SPREAD = 5
 #: What a pair of equal words adds to an alignment, and what a changed, missing or added word takes.
 MATCH, MISS, GAP_COST = 2, 1, 1
 #: Alignments that count as a copy reach this share of the score of an exact one.
 SIMILARITY = 0.5
 #: Benchmark text searched for at once; more is searched for in further blocks.
 BLOCK_BYTES = 16 << 20
+#: Places to align that are held at once; a single run may exceed it.
+HITS = 1 << 18
 
 LEAKS = "array<struct<item_id: bigint, similarity: double, first_word: bigint, n_words: bigint>>"
 
@@ -62,33 +61,23 @@ class Items:
     def __init__(self, ids: list, texts: pa.Array):
         self.ids = np.array(ids, np.int64)
         self.word, self.first = word_hashes(texts)
-        self.run, self.start = runs(self.word, self.first)
-        self.item = np.searchsorted(self.first, self.start, side="right") - 1
-        self.use(np.ones(len(self.run), bool))
-
-    def use(self, chosen: np.ndarray) -> None:
-        """Let the chosen runs be the seeds."""
-        order = np.flatnonzero(chosen)[np.argsort(self.run[chosen], kind="stable")]
-        self.seed, self.seed_start, self.seed_item = self.run[order], self.start[order], self.item[order]
+        run, start = runs(self.word, self.first)
+        item = np.searchsorted(self.first, start, side="right") - 1
+        order = np.argsort(run, kind="stable")
+        self.seed, self.seed_start, self.seed_item = run[order], start[order], item[order]
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.seed >> np.uint64(44)] = True
 
-    def hits(self, run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a run (by place in ``run``) and a seed that are equal."""
-        place = np.flatnonzero(self.maybe[run >> np.uint64(44)])
-        low, high = (np.searchsorted(self.seed, run[place], side=side) for side in ("left", "right"))
-        n = high - low
-        return np.repeat(place, n), np.arange(n.sum()) + np.repeat(low - (np.cumsum(n) - n), n)
-
-    def choose_rare(self, counts: dict[int, int]) -> None:
-        """Keep as seeds the rarest of every ``SPREAD`` neighbouring runs of an item."""
-        often = np.array([counts.get(x, 0) for x in self.run.view(np.int64).tolist()], np.int64)
-        chosen = np.zeros(len(self.run), bool)
-        edges = np.searchsorted(self.item, np.arange(len(self.ids) + 1))
-        for a, b in zip(edges.tolist(), edges[1:].tolist()):
-            for at in range(a, max(b - SPREAD, a) + 1 if b > a else a):
-                chosen[at + int(np.argmin(often[at: min(at + SPREAD, b)]))] = True
-        self.use(chosen)
+    def hits(self, run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a run (by place in ``run``) and a seed that are equal, about ``HITS`` at a time."""
+        found = np.flatnonzero(self.maybe[run >> np.uint64(44)])
+        low, high = (np.searchsorted(self.seed, run[found], side=side) for side in ("left", "right"))
+        found, low, n = found[high > low], low[high > low], (high - low)[high > low]
+        if not len(found):
+            return
+        edges = np.flatnonzero(np.diff(np.cumsum(n) // HITS)) + 1
+        for place, at, often in zip(*(np.split(x, edges) for x in (found, low, n))):
+            yield np.repeat(place, often), ragged(at, often)
 
 
 def alignments(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,55 +105,37 @@ def search(items: Items, texts: pa.Array, similarity: float) -> list[list[dict]]
     out: list[list[dict]] = [[] for _ in range(len(texts))]
     word, first = word_hashes(texts)
     run, start = runs(word, first)
-    place, seed = items.hits(run)
-    if not len(place):
-        return out
-    text = np.searchsorted(first, start[place], side="right") - 1
-    item = items.seed_item[seed]
-    begin = start[place] - (items.seed_start[seed] - items.first[item])  # where the item would start
-    size = np.diff(items.first)[item]
-    # One alignment for all seeds that put the item at about the same place.
-    key = np.unique(np.stack([text, item, begin // np.maximum(size // 4, 1)], 1), axis=0, return_index=True)[1]
-    text, item, begin, size = text[key], item[key], begin[key], size[key]
-    order = np.argsort(size, kind="stable")
-    for part in np.array_split(order, -(-len(order) // 2000)):
-        long = int(size[part].max())
-        slack = long // 2
-        low = begin[part, None] - slack + np.arange(long + 2 * slack)
-        inside = (low >= first[text[part], None]) & (low < first[text[part] + 1, None])
-        there = np.where(inside, word[np.clip(low, 0, len(word) - 1)], np.uint64(1))
-        at = items.first[item[part], None] + np.arange(long)
-        ours = np.where(np.arange(long) < size[part, None], items.word[np.clip(at, 0, len(items.word) - 1)], np.uint64(0))
-        score, last = alignments(ours, there)
-        for k in np.flatnonzero(score >= similarity * MATCH * size[part]).tolist():
-            row, which = int(text[part[k]]), int(item[part[k]])
-            found = {"item_id": int(items.ids[which]), "similarity": float(score[k] / (MATCH * size[part[k]]))}
-            end = int(low[k, last[k]] - first[row]) + 1
-            found |= {"first_word": max(end - int(size[part[k]]), 0), "n_words": min(int(size[part[k]]), end)}
-            same = next((x for x in out[row] if x["item_id"] == found["item_id"]), None)
-            if same is None:
-                out[row].append(found)
-            elif found["similarity"] > same["similarity"]:
-                same |= found
+    for place, seed in items.hits(run):
+        text = np.searchsorted(first, start[place], side="right") - 1
+        item = items.seed_item[seed]
+        begin = start[place] - (items.seed_start[seed] - items.first[item])  # where the item would start
+        size = np.diff(items.first)[item]
+        # One alignment for all seeds that put the item at about the same place.
+        key = np.unique(np.stack([text, item, begin // np.maximum(size // 4, 1)], 1), axis=0, return_index=True)[1]
+        text, item, begin, size = text[key], item[key], begin[key], size[key]
+        order = np.argsort(size, kind="stable")
+        for part in np.array_split(order, -(-len(order) // 2000)):
+            long = int(size[part].max())
+            slack = long // 2
+            low = begin[part, None] - slack + np.arange(long + 2 * slack)
+            inside = (low >= first[text[part], None]) & (low < first[text[part] + 1, None])
+            there = np.where(inside, word[np.clip(low, 0, len(word) - 1)], np.uint64(1))
+            at = items.first[item[part], None] + np.arange(long)
+            ours = np.where(np.arange(long) < size[part, None], items.word[np.clip(at, 0, len(items.word) - 1)], np.uint64(0))
+            score, last = alignments(ours, there)
+            for k in np.flatnonzero(score >= similarity * MATCH * size[part]).tolist():
+                row, which = int(text[part[k]]), int(item[part[k]])
+                found = {"item_id": int(items.ids[which]), "similarity": float(score[k] / (MATCH * size[part[k]]))}
+                end = int(low[k, last[k]] - first[row]) + 1
+                found |= {"first_word": max(end - int(size[part[k]]), 0), "n_words": min(int(size[part[k]]), end)}
+                same = next((x for x in out[row] if x["item_id"] == found["item_id"]), None)
+                if same is None:
+                    out[row].append(found)
+                elif found["similarity"] > same["similarity"]:
+                    same |= found
     return out
 
 
-def _run_counts(docs: DataFrame, items) -> dict[int, int]:
-    """How often each run of the items occurs in the corpus; as many rows as the items have runs."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = items.value
-        total = np.zeros(len(own.seed), np.int64)
-        for batch in batches:
-            for a, b in pieces(batch["text"]):
-                total += np.bincount(own.hits(runs(*word_hashes(batch["text"][a:b]))[0])[1], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(own.seed[found].view(np.int64)), pa.array(total[found])], ["run", "n"])
-
-    rows = docs.mapInArrow(counted, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
-    return dict(zip(rows["run"].tolist(), rows["n"].tolist()))
-
-
 def _search_column(text_col: str, items, similarity: float) -> Column:
     """Column of what :func:`search` finds of a broadcast block of items."""
 
@@ -191,7 +162,5 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
         held = Items(rows["item_id"].tolist(), pa.array(rows["text"].tolist(), pa.string()))
-        context = docs.sparkSession.sparkContext
-        held.choose_rare(_run_counts(docs.select(F.col(text_col).alias("text")), context.broadcast(held)))
-        found.append(_search_column(text_col, context.broadcast(held), similarity))
+        found.append(_search_column(text_col, docs.sparkSession.sparkContext.broadcast(held), similarity))
     return F.concat(*found) if found else F.array().cast(LEAKS)

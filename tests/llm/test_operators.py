@@ -215,6 +215,17 @@ def test_exact_and_edited_benchmark_items_are_found(spark, docs):
     assert table.select(decontamination.leaked_items(table, benchmark.limit(0)).alias("x")).filter("size(x) > 0").count() == 0
 
 
+def test_benchmark_copies_with_regular_edits_are_found(spark):
+    rng = random.Random(5)
+    items = [(i, prose(rng, 42)) for i in range(12)]
+    edited = lambda text, step: " ".join("other" if k % step == step - 1 else w for k, w in enumerate(text.split()))
+    copies = [(i, f"{prose(rng, 60)} {edited(text, 4 + i % 4)} {prose(rng, 60)}") for i, text in items]
+    table = spark.createDataFrame(copies, "doc_id int, text string")
+    leaks = decontamination.leaked_items(table, spark.createDataFrame(items, "item_id int, text string"))
+    found = table.select("doc_id", F.explode(leaks).alias("x")).select("doc_id", "x.item_id").collect()
+    assert {tuple(r) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_fingerprints_survive_edits(spark):
     rng = random.Random(2)
     text = prose(rng, 2000)
