@@ -7,11 +7,13 @@ these of the whole word, so unseen forms of a known insult score like it. One
 scan over a text then finds all its maximal segments of positive score
 (Ruzzo and Tompa). How high the best segment of a clean text of some length
 gets by chance follows an extreme-value distribution; measured against it,
-the best segment gives the document's probability of being toxic.
+the best segment and all others that stand out from chance together give the
+document's probability of being toxic.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,30 +51,30 @@ def word_buckets(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndar
     return out, starts, sizes, first
 
 
-def first_uses(scores: np.ndarray, word: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The words of positive score; in ``scores``, those that their text had before only cost from now on.
-
-    A word repeated a hundred times says no more about a text than once.
-    """
-    high = np.flatnonzero(scores > 0)
-    text = np.searchsorted(first, high, side="right")
-    _, new = np.unique(text.astype(np.int64) << LEVELS[-1][1] | word[high], return_index=True)
-    again = np.ones(len(high), bool)
-    again[new] = False
-    scores[high[again]] = -COST
-    return high[~again]
-
-
-def segments(scores: np.ndarray, high: np.ndarray) -> list[tuple[float, int, int]]:
+def segments(scores: np.ndarray, high: np.ndarray, names: np.ndarray | None = None) -> list[tuple[float, int, int]]:
     """All maximal segments (score, first, last + 1) of a text; ``high`` lists its words of positive score.
 
     Each positive word opens a segment, which swallows earlier ones as long
     as that makes it score more than each of its beginnings and ends.
+
+    ``names`` tells which words of ``high`` are the same. A word repeated a
+    hundred times in a passage says no more than once, so there it only costs
+    from its second use on. A passage ends where its score is used up, or
+    where a repeated word scores more as the start of a new one.
     """
     sums = np.append(0.0, np.cumsum(scores, dtype=np.float64))
+    done: list[tuple[float, float, int, int]] = []
     found: list[tuple[float, float, int, int]] = []
-    for word in high.tolist():
-        low, top, begin = float(sums[word]), float(sums[word + 1]), word
+    start, taken, used = 0.0, 0.0, set()
+    for word, name in zip(high.tolist(), (high if names is None else names).tolist()):
+        low, top, begin = float(sums[word]) - taken, float(sums[word + 1]) - taken, word
+        if low <= start or name in used:
+            if low - start - COST > top - low:
+                taken += top - low + COST
+                continue
+            done += found
+            found, start, used = [], low, set()
+        used.add(name)
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][0] >= low:
@@ -82,12 +84,12 @@ def segments(scores: np.ndarray, high: np.ndarray) -> list[tuple[float, int, int
             low, begin = found[j][0], found[j][2]
             del found[j:]
         found.append((low, top, begin, word + 1))
-    return [(top - low, begin, end) for low, top, begin, end in found]
+    return [(top - low, begin, end) for low, top, begin, end in done + found]
 
 
 @dataclass
 class Model:
-    """Word counts by level, and how the best segment of a text becomes a probability."""
+    """Word counts by level, and how the segments of a text become a probability."""
 
     seen: list[np.ndarray]
     toxic: list[np.ndarray]
@@ -104,37 +106,60 @@ class Model:
             chance = (toxic[bucket] + PRIOR * chance) / (seen[bucket] + PRIOR)
         return np.log(chance / (1 - chance)) - np.log(self.share / (1 - self.share)) - COST
 
-    def surprise(self, best: Column, n_words: Column) -> Column:
-        """Minus the logarithm of how many segments as good a clean text of that length holds by chance."""
-        return F.lit(self.decay) * best - F.log(F.lit(self.rate) * F.greatest(n_words, F.lit(1)))
+    def surprise(self, evidence: Column) -> Column:
+        """Minus the logarithm of how often a clean text of that length holds segments as good by chance."""
+        return F.lit(self.decay) * evidence["best"] - F.log(F.lit(self.rate) * F.greatest(evidence["n_words"], F.lit(1))) + evidence["others"]
+
+    def others(self, found: list[tuple[float, int, int]], scores: np.ndarray, high: np.ndarray, names: np.ndarray) -> float:
+        """What the :func:`segments` other than the best add to the surprise.
+
+        Those count of which chance brings less than ``EXPECTED`` as good. That many
+        independent finds can come in any order, hence the number of orders.
+        Words that a better segment has already are no independent find.
+        """
+        chance, n, total, used = math.log(self.rate * max(len(scores), 1)), 0, 0.0, set()
+        bar = chance - math.log(EXPECTED)
+        for score, begin, end in sorted((x for x in found if self.decay * x[0] > bar), reverse=True):
+            a, b = np.searchsorted(high, (begin, end)).tolist()
+            own = dict(zip(reversed(names[a:b].tolist()), reversed(scores[high[a:b]].tolist())))
+            score -= sum(x + COST for name, x in own.items() if name in used)
+            used |= own.keys()
+            if self.decay * score > bar:
+                total += self.decay * score - chance if n else 0.0
+                n += 1
+        return total + math.lgamma(n + 1)
 
     def probability(self, evidence: Column) -> Column:
         """That a text with this :func:`evidence` is toxic, from 0 to 1."""
-        x = F.lit(self.bias) + F.lit(self.slope) * self.surprise(evidence["best"], evidence["n_words"])
+        x = F.lit(self.bias) + F.lit(self.slope) * self.surprise(evidence)
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
 def evidence(text: str, model) -> Column:
-    """Column ``best`` (score of the best segment, 0 if there is none) and ``n_words`` of each text.
+    """Column ``best`` (score of the best segment, 0 if there is none), ``n_words`` and ``others`` of each text.
 
-    ``model`` is a broadcast :class:`Model`.
+    ``model`` is a broadcast :class:`Model`; see there for ``others``.
     """
 
-    @F.arrow_udf("struct<best: double, n_words: bigint>")
+    @F.arrow_udf("struct<best: double, n_words: bigint, others: double>")
     def searched(texts: pa.Array) -> pa.Array:
-        best, counts = [], []
+        best, others, counts = [], [], []
         for a, b in pieces(texts):
             buckets, _, _, first = word_buckets(texts[a:b])
-            scores, top = model.value.scores(buckets), np.zeros(b - a)
-            high = first_uses(scores, buckets[-1], first)
+            scores, top, more = model.value.scores(buckets), np.zeros(b - a), np.zeros(b - a)
+            high = np.flatnonzero(scores > 0)
             edges = np.searchsorted(high, first)
             for row in np.flatnonzero(np.diff(edges)).tolist():
-                own = high[edges[row]: edges[row + 1]] - first[row]
-                top[row] = max(segments(scores[first[row]: first[row + 1]], own))[0]
+                own = high[edges[row]: edges[row + 1]]
+                text = scores[first[row]: first[row + 1]], own - first[row], buckets[-1][own]
+                found = segments(*text)
+                top[row], more[row] = max(found)[0], model.value.others(found, *text)
             best.append(top)
+            others.append(more)
             counts.append(np.diff(first))
-        flat = [np.concatenate(x) if x else np.zeros(0) for x in (best, counts)]
-        return pa.StructArray.from_arrays([pa.array(flat[0], pa.float64()), pa.array(flat[1].astype(np.int64))], ["best", "n_words"])
+        flat = [np.concatenate(x) if x else np.zeros(0) for x in (best, counts, others)]
+        return pa.StructArray.from_arrays([pa.array(flat[0], pa.float64()), pa.array(flat[1].astype(np.int64)), pa.array(flat[2], pa.float64())],
+                                          ["best", "n_words", "others"])
 
     return searched(text)
 
@@ -148,11 +173,11 @@ def passages(text: str, model, expected: float = EXPECTED) -> Column:
         for a, b in pieces(texts, 1):  # a text at a time: positions count from its start
             buckets, starts, sizes, first = word_buckets(texts[a:b])
             scores = m.scores(buckets)
-            high = first_uses(scores, buckets[-1], first)
+            high = np.flatnonzero(scores > 0)
             least = np.log(m.rate * max(len(scores), 1) / expected) / m.decay
             out += [[] for _ in range(b - a - 1)]
             out.append([{"start": int(starts[i]), "length": int(starts[j - 1] + sizes[j - 1] - starts[i]), "score": score}
-                        for score, i, j in segments(scores, high) if score >= least])
+                        for score, i, j in segments(scores, high, buckets[-1][high]) if score >= least])
         return pa.array(out, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("score", pa.float64())])))
 
     return found(text)
@@ -179,19 +204,20 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                                           pa.array(total[0][used]), pa.array(total[1][used])], ["level", "bucket", "seen", "toxic"])
 
 
-def _calibrate(model: Model, bins) -> None:
-    """Fit the chance distribution to clean texts and the probability to all; ``bins`` has columns best, n_words, label, n."""
-    clean = bins[bins["label"] != 1]
-    if len(clean):
-        s, length, n = (clean[c].to_numpy(float) for c in ("best", "n_words", "n"))
-        low, high = 0.05, 20.0
-        for _ in range(60):  # maximum likelihood: one equation for the decay, then the rate follows
-            decay = (low + high) / 2
-            w = n * length * np.exp(-decay * s)
-            low, high = (decay, high) if 1 / decay > (n * s).sum() / n.sum() - (w * s).sum() / w.sum() else (low, decay)
-        model.decay, model.rate = decay, n.sum() / (n * length * np.exp(-decay * s)).sum()
-    x = model.decay * bins["best"].to_numpy(float) - np.log(model.rate * bins["n_words"].to_numpy(float))
-    y, n = (bins["label"] == 1).to_numpy(float), bins["n"].to_numpy(float)
+def _fit_chance(model: Model, clean) -> None:
+    """Fit the chance distribution to clean texts; ``clean`` has columns best, n_words, n."""
+    s, length, n = (clean[c].to_numpy(float) for c in ("best", "n_words", "n"))
+    low, high = 0.05, 20.0
+    for _ in range(60):  # maximum likelihood: one equation for the decay, then the rate follows
+        decay = (low + high) / 2
+        w = n * length * np.exp(-decay * s)
+        low, high = (decay, high) if 1 / decay > (n * s).sum() / n.sum() - (w * s).sum() / w.sum() else (low, decay)
+    model.decay, model.rate = float(decay), float(n.sum() / (n * length * np.exp(-decay * s)).sum())
+
+
+def _fit_probability(model: Model, bins) -> None:
+    """Fit the probability to all texts; ``bins`` has columns surprise, label, n."""
+    x, y, n = bins["surprise"].to_numpy(float), (bins["label"] == 1).to_numpy(float), bins["n"].to_numpy(float)
     middle, spread = np.average(x, weights=n), max(x.std(), 1e-6)
     design, at = np.stack([np.ones_like(x), (x - middle) / spread], 1), np.zeros(2)
 
@@ -234,12 +260,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     del counts, level, bucket, n, bad
     model = Model(seen, toxic, share)
     context = docs.sparkSession.sparkContext
+    held_out = rows.filter(part == 0)
     draft = context.broadcast(model)
-    bins = rows.filter(part == 0).select("label", evidence("text", draft).alias("e")) \
-        .groupBy("label", F.round("e.best", 1).alias("best"),
+    clean = held_out.filter("label != 1").select(evidence("text", draft).alias("e")) \
+        .groupBy(F.round("e.best", 1).alias("best"),
                  F.pow(F.lit(2.0), F.round(F.log2(F.greatest("e.n_words", F.lit(1))))).alias("n_words")) \
         .agg(F.count(F.lit(1)).alias("n")).toPandas()
-    if len(bins):
-        _calibrate(model, bins)
     draft.unpersist()
+    if len(clean):
+        _fit_chance(model, clean)
+    draft = context.broadcast(model)
+    bins = held_out.select("label", evidence("text", draft).alias("e")) \
+        .groupBy("label", F.round(model.surprise(F.col("e")), 1).alias("surprise")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    draft.unpersist()
+    if len(bins):
+        _fit_probability(model, bins)
     return context.broadcast(model)

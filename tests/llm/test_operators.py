@@ -190,6 +190,28 @@ def test_toxic_words_are_learned_and_found(spark):
     assert all(0 <= r["p"] <= 1 for r in scored.collect())
 
 
+def test_passages_that_use_the_same_words_all_count(spark):
+    rng = random.Random(6)
+    # Made-up insults: one alone first, then several together in two places.
+    insults = ["zorg", "plarg", "grunx", "vrotz", "skrif", "dwump"]
+    texts = [(i, " ".join([prose(rng, 30), *(rng.sample(insults, 2) if i % 6 == 0 else []), prose(rng, 30)]), int(i % 6 == 0)) for i in range(600)]
+    table = spark.createDataFrame(texts, "doc_id int, text string, toxic int")
+    model = toxicity.fit(table, table.select("doc_id", "toxic"))
+    rude, more, clean = "zorg plarg grunx", "vrotz skrif dwump", [prose(rng, 60) for _ in range(4)]
+    cases = spark.createDataFrame([(n, f"{clean[0]} zorg {clean[1]} {rude} {clean[2]} {then} {clean[3]}") for n, then in enumerate([rude, more, "a b c"])], "n int, text string")
+    evidence = toxicity.evidence("text", model)
+    again, several, single = cases.select("text", toxicity.passages("text", model).alias("found"), model.value.surprise(evidence).alias("surprise")).orderBy("n").collect()
+    holds = lambda row: [row["text"][x["start"]: x["start"] + x["length"]].count(rude) for x in row["found"]]
+    assert holds(again).count(1) == 2 and holds(single).count(1) == 1
+    assert several["surprise"] > single["surprise"] + 1
+
+
+def test_a_word_repeated_in_a_passage_counts_once():
+    scores = np.array([4.0, -1, -1] * 50)
+    high = np.flatnonzero(scores > 0)
+    assert max(toxicity.segments(scores, high, np.zeros(50, int)))[0] == 4
+
+
 def test_segments_match_trying_all():
     """A maximal segment scores more than all its parts, and no longer one does."""
     rng = np.random.default_rng(1)
