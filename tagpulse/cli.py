@@ -14,12 +14,13 @@
     python -m tagpulse.cli ingest <landing> <posts output> <quarantine output> <account output>
     python -m tagpulse.cli hashtag-flow <landing> <tables folder> <work folder> <chart output>
     python -m tagpulse.cli sentiment-flow <landing> <tables folder> <work folder> <chart output>
-    python -m tagpulse.cli revise-topic-sentiment <tables folder> <revisions table>
+    python -m tagpulse.cli revise-topic-sentiment <tables folder> <revisions table> [--through <last date>]
 """
 
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -100,6 +101,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("revise-topic-sentiment")
     p.add_argument("tables")
     p.add_argument("table")
+    p.add_argument("--through", type=date.fromisoformat, help="last date of arrival to apply; by default the day before the feed's last")
     args = parser.parse_args(argv)
 
     spark = build_session(f"tagpulse-{args.command}")
@@ -145,8 +147,9 @@ def main(argv: list[str] | None = None) -> None:
         flows.sentiment_flow(spark, args.landing, common.catalogue(spark, args.tables), common.lexicon(spark, args.tables),
                              args.work).write.parquet(args.out)
     elif args.command == "revise-topic-sentiment":
-        revisions.revise_topic_sentiment(spark, common.feed_for_text(spark, args.tables), common.catalogue(spark, args.tables),
-                                         common.lexicon(spark, args.tables), args.table)
+        posts = common.feed_for_text(spark, args.tables)
+        revisions.revise_topic_sentiment(spark, posts, common.catalogue(spark, args.tables), common.lexicon(spark, args.tables),
+                                         args.table, args.through or revisions.last_whole_date(posts))
     spark.stop()
 
 

@@ -30,6 +30,11 @@ def read_revisions(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(SCHEMA).parquet(*runs) if runs else spark.createDataFrame([], SCHEMA)
 
 
+def last_whole_date(feed: DataFrame) -> date | None:
+    """The day before the last date of arrival, on which more posts may still arrive."""
+    return valid_records(feed).agg(F.date_sub(F.max(utc_day("received_at")), 1)).first()[0]
+
+
 def revise_topic_sentiment(spark: SparkSession, feed: DataFrame, catalogue: DataFrame, lexicon: DataFrame, table: str,
                            through: date | None = None) -> DataFrame:
     """Append the revisions of all dates of arrival that ``table`` lacks, and return the table.

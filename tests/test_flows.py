@@ -144,3 +144,18 @@ def test_revisions_by_increments(spark, tables, tmp_path):
     assert set(early) < set(got)
     assert got == spark_rows(revisions.topic_sentiment_revisions(spark, folder)) == spark_rows(apply())
     assert apply().filter(F.col("negative") + F.col("neutral") + F.col("positive") != F.col("total")).isEmpty()
+
+
+def test_revisions_leave_out_a_date_that_may_not_be_over(spark, tables, monkeypatch):
+    from datetime import date, timedelta
+
+    from tagpulse import cli
+    seen = []
+    monkeypatch.setattr(cli.revisions, "revise_topic_sentiment", lambda *args: seen.append(args[5] if len(args) > 5 else None))
+    monkeypatch.setattr(type(spark), "stop", lambda self: None)
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    cli.main(["revise-topic-sentiment", tables["sf0.001"], "unused"])
+    cli.main(["revise-topic-sentiment", tables["sf0.001"], "unused", "--through", "2020-01-02"])
+    feed = cli.revisions.valid_records(cli.common.feed_for_text(spark, tables["sf0.001"]))
+    last = feed.select(cli.revisions.utc_day("received_at").alias("day")).agg({"day": "max"}).first()[0]
+    assert seen == [last - timedelta(days=1), date(2020, 1, 2)]
