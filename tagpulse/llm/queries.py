@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.llm import decontamination, packing, simhash, substring_dedup, token_counts, token_files, toxicity, warc
+from tagpulse.llm import (
+    collocations,
+    decontamination,
+    packing,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+    warc,
+)
 from tagpulse.session import new_work_dir
 
 TOKEN_LIMIT = 4096
@@ -85,3 +96,18 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).try_cast("bigint")
     return warc.read_pages(spark, path).select(
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def language_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of each language that stand together most beyond chance."""
+    found = collocations.collocations(documents(spark, tables))
+    return found.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", F.col("n").alias("a"), "l", "r", F.col("n_words").alias("n"), "score")
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each document holds credentials. A source counts as their owner, each of its languages as a repository."""
+    found = secret_scan.find_secrets(documents(spark, tables), F.concat_ws("/", "source", "lang"), F.col("source"))
+    listed = lambda x: F.array_join(F.transform(x, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+    keyed = F.filter("findings", lambda f: f["kind"].isin(*secret_scan.KEYED))
+    counts = [F.size(F.filter("findings", lambda f, kind=kind: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KEYED]
+    return found.select("doc_id", *counts, F.sha2(listed(keyed), 256).alias("base_sha256"), listed("findings").alias("spans"))
