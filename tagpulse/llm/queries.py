@@ -109,5 +109,6 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     found = secret_scan.find_secrets(documents(spark, tables), F.concat_ws("/", "source", "lang"), F.col("source"))
     listed = lambda x: F.array_join(F.transform(x, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
     keyed = F.filter("findings", lambda f: f["kind"].isin(*secret_scan.KEYED))
-    counts = [F.size(F.filter("findings", lambda f, kind=kind: f["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KEYED]
+    kinds = F.transform("findings", lambda f: f["kind"])
+    counts = [F.size(F.filter(kinds, lambda x: x == F.lit(kind))).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.KEYED]
     return found.select("doc_id", *counts, F.sha2(listed(keyed), 256).alias("base_sha256"), listed("findings").alias("spans"))
