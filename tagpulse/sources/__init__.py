@@ -1,13 +1,7 @@
 """Readers for the feed, relayed lines, reports and lookup tables."""
 
+from tagpulse.sources.feed import FEED_SCHEMA, read_landed_records, stream_landed_records
 from tagpulse.sources.tables import read_table
-from tagpulse.sources.feed import FEED_SCHEMA, read_landed_feed
-from tagpulse.sources.text import read_report_lines, read_tagged_line_files
+from tagpulse.sources.text import read_report_lines
 
-__all__ = [
-    "FEED_SCHEMA",
-    "read_landed_feed",
-    "read_report_lines",
-    "read_table",
-    "read_tagged_line_files",
-]
+__all__ = ["FEED_SCHEMA", "read_landed_records", "read_report_lines", "read_table", "stream_landed_records"]

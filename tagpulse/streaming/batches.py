@@ -6,16 +6,17 @@ output goes to its own folder, ``<out>/batch_id=<n>``, written in overwrite
 mode: when a batch is replayed after a failure it rewrites exactly its own
 folder, so the final output holds every batch once.
 
-State that must carry across batches (posts already seen, per-topic
-counters, running totals) is kept the same way, one version per batch id,
-and a batch reads only versions of earlier batches. A replayed batch thus
-sees the same state it saw the first time.
+A job runs until it has caught up with the files that are there, or goes on
+looking for new ones until it is told to stop. What carries over from batch to
+batch is in :mod:`tagpulse.streaming.state`.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +77,30 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None,
     return df if before is None else df.filter(F.col(BATCH_COLUMN) < before)
 
 
-def latest_version(spark: SparkSession, root: str, schema: str, before: int) -> DataFrame | None:
-    """The newest state version written by a batch before ``before``, or None."""
-    versions = read_batches(spark, root, schema, before)
-    if versions is None:
-        return None
-    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, replacing an earlier attempt."""
+    fs, jpath = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def changed_at(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in milliseconds by its store's clock; 0 if there is none."""
+    fs, jpath = _fs(spark, path)
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else 0
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -101,3 +117,59 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+class _ToldToStop(Exception):
+    """Raised instead of starting a batch after the word to stop."""
+
+
+def run_until_stopped(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                      stop: Callable[[], bool], name: str | None = None, interval: str = "1 second") -> None:
+    """Look for new files every ``interval`` and process them, until ``stop()`` says so.
+
+    ``stop`` is asked about once a second. A batch that is under way is finished
+    and recorded first; the next run with the same checkpoint goes on after it.
+    """
+    stopping = threading.Event()
+
+    def unless_stopping(batch: DataFrame, batch_id: int) -> None:
+        if stopping.is_set():
+            raise _ToldToStop
+        handler(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(unless_stopping).option("checkpointLocation", checkpoint)
+    query = (writer.queryName(name) if name else writer).trigger(processingTime=interval).start()
+    try:
+        while not query.awaitTermination(1):
+            if stop():
+                stopping.set()
+            # Between two triggers the last batch is recorded and no other can start its work.
+            if stopping.is_set() and not query.status["isTriggerActive"]:
+                query.stop()
+    except StreamingQueryException as error:
+        if not stopping.is_set() or _ToldToStop.__name__ not in str(error):
+            raise
+    finally:
+        if query.isActive:
+            query.stop()
+
+
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None,
+                stop: Callable[[], bool] | None = None) -> None:
+    """Run until all files are processed, or, with ``stop``, until it says so."""
+    if stop is None:
+        run_until_caught_up(stream, handler, checkpoint, name)
+    else:
+        run_until_stopped(stream, handler, checkpoint, stop, name)
+
+
+def stop_mark(spark: SparkSession, work: str) -> Callable[[], bool]:
+    """Tells a running job to stop once :func:`tell_to_stop` was called for the same ``work`` folder after now."""
+    write_text_file(spark, f"{work}/started", "")
+    started = changed_at(spark, f"{work}/started")
+    return lambda: changed_at(spark, f"{work}/stop") >= started
+
+
+def tell_to_stop(spark: SparkSession, work: str) -> None:
+    """Stop the job that runs in ``work`` when its batch is finished."""
+    write_text_file(spark, f"{work}/stop", "")
