@@ -39,7 +39,8 @@ class Visitor:
 
     Every method takes the part and returns its text, its attachment (null:
     none) and the tokens that the placeholder expands to. A part of another
-    kind counts as text.
+    kind counts as text. Parts without an attachment are escaped later, after
+    neighbours were joined, so that no control string can be put together from parts.
     """
 
     #: Pixels along the side of the square that makes one token.
@@ -57,7 +58,7 @@ class Visitor:
         return F.struct(text.alias("text"), uri.alias("uri"), F.coalesce(tokens.cast("bigint"), F.lit(0)).alias("tokens"))
 
     def text(self, part: Column) -> Column:
-        return self.flat(escaped(F.coalesce(part["text"], F.lit(""))), F.lit(None).cast("string"), F.lit(0))
+        return self.flat(F.coalesce(part["text"], F.lit("")), F.lit(None).cast("string"), F.lit(0))
 
     def image(self, part: Column) -> Column:
         tokens = F.ceil(part["width"] / self.patch) * F.ceil(part["height"] / self.patch)
@@ -93,7 +94,11 @@ def format_chats(turns: DataFrame, visitor: Visitor | None = None) -> DataFrame:
         (part[name] if name in have else F.lit(None)).cast(kind.strip()).alias(name) for name, kind in wanted)))
     role = F.coalesce("role", F.lit(""))
     flat = turns.select("conv_id", "turn", role.alias("role"), F.transform(full, visitor.visit).alias("flat"))
-    body = F.array_join(F.transform("flat", lambda x: x["text"]), "")
+    no_text = F.struct(F.lit("").alias("done"), F.lit("").alias("open"))
+    body = F.aggregate("flat", no_text, lambda so_far, x: F.when(x["uri"].isNull(), F.struct(
+        so_far["done"].alias("done"), F.concat(so_far["open"], x["text"]).alias("open"))).otherwise(F.struct(
+            F.concat(so_far["done"], escaped(so_far["open"]), x["text"]).alias("done"), F.lit("").alias("open"))),
+        lambda all_parts: F.concat(all_parts["done"], escaped(all_parts["open"])))
     made = flat.select(
         "conv_id", "turn", "role", body.alias("body"), F.concat(F.lit("<turn "), F.url_encode("role"), F.lit(">\n")).alias("head"),
         F.filter(F.transform("flat", lambda x: x["uri"]), lambda x: x.isNotNull()).alias("uris"),

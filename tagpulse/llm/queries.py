@@ -26,6 +26,8 @@ from tagpulse.llm import (
 from tagpulse.session import new_work_dir
 
 TOKEN_LIMIT = 4096
+#: Bytes of a page's record that one segment of an archive holds.
+SEGMENT_BYTES = 16 << 10
 #: Documents with at least this probability of being toxic are taken for toxic.
 TOXIC = 0.3
 
@@ -89,13 +91,17 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Write all pages to web archives and read back what each record holds or refers to."""
+    """Write all pages to web archives and read back what each record holds or refers to.
+
+    Longer pages are spread over several segments; a record that doesn't come back whole is an error.
+    """
     path = f"{new_work_dir(spark, 'archives')}/warc"
     pages = spark.read.parquet(f"{tables}/pages.parquet")
-    warc.write_archives(pages.select("page_id", "url", F.encode("html", "UTF-8").alias("payload")), path)
+    warc.write_archives(pages.select("page_id", "url", F.encode("html", "UTF-8").alias("payload")), path, segment_bytes=SEGMENT_BYTES)
+    whole = F.when(F.col("complete"), F.col("record_type")).otherwise(F.raise_error(F.concat(F.lit("incomplete record "), "record_id")))
     number = lambda name: F.regexp_extract(name, r"(-?\d+)>$", 1).try_cast("bigint")
     return warc.read_pages(spark, path).select(
-        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", whole.alias("record_type"), number("refers_to").alias("refers_to"))
 
 
 def language_phrases(spark: SparkSession, tables: str) -> DataFrame:

@@ -121,7 +121,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     The words left are joined by single spaces; with ``layout`` the white
     space between them stays, and a text that loses nothing is unchanged.
     Words are runs of anything but white space. Other columns stay as they
-    are. A null text becomes an empty one; a document without an id comes
+    are, but for any named ``n_words`` or ``n_removed``, which are replaced. A null text becomes an empty one; a document without an id comes
     after all others; documents with equal ids take nothing from each other.
     """
     spark = docs.sparkSession
@@ -170,7 +170,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     told = sent.groupBy("bucket").applyInArrow(lambda t: _meet(t, True), ANSWER_DDL)
     out = by_block.cogroup(told.groupBy("block")).applyInArrow(cleaned, kinds)
     columns = {id_col: F.col("id").cast(docs.schema[id_col].dataType), text_col: F.col("text")} | {c: F.col(f"rest.c{i}") for i, c in enumerate(rest)}
-    return out.select(*(columns[c].alias(c) for c in docs.columns), "n_words", "n_removed")
+    counts = ["n_words", "n_removed"]
+    return out.select(*(columns[c].alias(c) for c in docs.columns if c not in counts), *counts)
 
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:

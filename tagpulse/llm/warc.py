@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tagpulse.operators.joins import broadcast_if_small
 
 VERSION = b"WARC/1.1\r\n"
+COPY = "X-Copy"
 RECORD_END = "\r\n\r\n"
 SEGMENT_BYTES = 1 << 20
 CHUNK_BYTES = 64 << 10
@@ -32,7 +33,7 @@ LEAST_REVISIT = 1000
 CAPTURED = "1970-01-01T00:00:00Z"
 
 BLOCKS = ("record_id string, record_type string, uri string, refers_to string, payload_digest string, "
-          "origin_id string, segment int, total_length bigint, block_length bigint, block binary")
+          "origin_id string, copy string, segment int, total_length bigint, block_length bigint, block binary")
 
 
 def _cut(data: Column, size: int) -> Column:
@@ -69,8 +70,8 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     marked = pages.withColumn("digest", F.sha1("payload")).withColumn("n_bytes", F.octet_length("payload").cast("bigint"))
     long = marked.filter(F.col("n_bytes") >= LEAST_REVISIT).select("page_id", "digest", "n_bytes")
     kept = long.groupBy("digest", "n_bytes").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    revisits = long.join(broadcast_if_small(kept), ["digest", "n_bytes"]).filter("page_id < refers_to").select("page_id", "refers_to").distinct()
-    return marked.join(broadcast_if_small(revisits), "page_id", "left")
+    revisits = long.join(broadcast_if_small(kept), ["digest", "n_bytes"]).filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return marked.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED, segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -84,8 +85,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED, segmen
                     ("Content-Length", F.when(revisit, F.col("n_bytes"))), ("Transfer-Encoding", F.when(~revisit, F.lit("chunked"))))
     block = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), http, F.lit("\r\n"), F.when(revisit, "").otherwise(_chunked(F.col("payload"))))
     cut = rows.select("page_id", "url", "digest", "refers_to", block.cast("binary").alias("block")) \
-        .select("page_id", "url", "digest", "refers_to", F.octet_length("block").alias("total"), _cut(F.col("block"), segment_bytes).alias("cut"))
-    parts = cut.select("page_id", "url", "digest", "refers_to", "total", F.size("cut").alias("parts"), F.posexplode("cut").alias("number", "block"))
+        .select(F.monotonically_increasing_id().alias("row"), "page_id", "url", "digest", "refers_to", F.octet_length("block").alias("total"), _cut(F.col("block"), segment_bytes).alias("cut"))
+    parts = cut.select("row", "page_id", "url", "digest", "refers_to", "total", F.size("cut").alias("parts"), F.posexplode("cut").alias("number", "block"))
     first, several = F.col("number") == 0, F.col("parts") > 1
     name = record_name(F.col("page_id"))
     head = _headers(
@@ -95,7 +96,8 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED, segmen
         ("WARC-Payload-Digest", F.when(first, F.concat(F.lit("sha1:"), "digest"))),
         ("WARC-Profile", F.when(first & revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
         ("WARC-Refers-To", F.when(first & revisit, record_name(F.col("refers_to")))),
-        ("WARC-Segment-Origin-ID", F.when(~first, name)), ("WARC-Segment-Number", F.when(several, F.col("number") + 1)),
+        # Rows may share an id; this field of our own keeps their segments apart.
+        (COPY, F.when(several, F.col("row"))), ("WARC-Segment-Origin-ID", F.when(~first, name)), ("WARC-Segment-Number", F.when(several, F.col("number") + 1)),
         ("WARC-Segment-Total-Length", F.when(several & (F.col("number") == F.col("parts") - 1), F.col("total"))),
         ("Content-Type", F.when(first, "application/http; msgtype=response")), ("Content-Length", F.octet_length("block")))
     parts.select(F.concat(F.lit(VERSION.decode()), head, F.lit("\r\n"), F.col("block").cast("string")).alias("value")).write \
@@ -117,7 +119,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = lambda name: int(fields[name]) if fields.get(name, "").isdigit() else None
         length = number("content-length") or 0
         return (fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-target-uri"), fields.get("warc-refers-to"),
-                fields.get("warc-payload-digest"), fields.get("warc-segment-origin-id"), number("warc-segment-number"),
+                fields.get("warc-payload-digest"), fields.get("warc-segment-origin-id"), fields.get(COPY.lower()), number("warc-segment-number"),
                 number("warc-segment-total-length"), length, block[:length])
 
     def parts() -> Iterator[tuple[str | None, bytes]]:
@@ -169,7 +171,7 @@ def reassembled(blocks: DataFrame) -> DataFrame:
         *common, "block", (F.octet_length("block") == F.col("block_length")).alias("complete"))
     own = F.col("record_type") != "continuation"
     segments = blocks.filter("segment IS NOT NULL").withColumn("origin", F.when(own, F.col("record_id")).otherwise(F.col("origin_id")))
-    grouped = segments.groupBy("origin").agg(
+    grouped = segments.groupBy("origin", "copy").agg(
         *(F.max(F.when(own, F.col(c))).alias(c) for c in common), F.max("total_length").alias("total"),
         F.array_sort(F.array_distinct(F.collect_list(F.struct("segment", "block")))).alias("parts"))
     numbers = F.transform("parts", lambda x: x["segment"])
