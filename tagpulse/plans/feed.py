@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import clean_text, clean_text_compat, flatten_newlines
+from tagpulse.operators.joins import broadcast_if_small
 from tagpulse.operators.posts import distinct_posts, ingest_posts, post_tags, tag_occurrences
 from tagpulse.operators.sentiment import label_counts, score_with, with_shares
 from tagpulse.operators.ranking import top_n_per_group
 from tagpulse.operators.topics import filter_tracked, match_topics
 from tagpulse.plans import common
+from tagpulse.session import checkpoint_root
 
 
 def ingest_post_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,14 +92,17 @@ def capture_matches(feed_df: DataFrame, cat: DataFrame, n: int = CAPTURE_SIZE) -
     """Per topic, the first ``n`` matches by (created_at, post_id, tag_pos) as tagged lines.
 
     The per-topic cut is a window rank with a partial group limit before the
-    shuffle, so a topic holding most matches still moves only ``n`` rows per task.
+    shuffle, so a topic holding most matches still moves only ``n`` rows per
+    task. Texts are read for the posts chosen only.
     """
-    posts = post_tags(feed_df, ("created_at", "text"))
-    matched = match_topics(tag_occurrences(posts, carry=["created_at", "text"]), cat)
-    ranked = top_n_per_group(matched, ["topic"], [F.col("created_at"), F.col("post_id"), F.col("tag_pos")],
-                             n, "seq")
-    return ranked.select("topic", "seq", "post_id", "tag_pos", "hashtag",
-                         F.concat(F.col("hashtag"), F.lit("\t"), flatten_newlines("text")).alias("line"))
+    checkpoint_root(feed_df.sparkSession)
+    matched = match_topics(tag_occurrences(post_tags(feed_df, ("created_at",)), carry=["created_at"]), cat)
+    chosen = top_n_per_group(matched, ["topic"], [F.col("created_at"), F.col("post_id"), F.col("tag_pos")], n, "seq") \
+        .select("topic", "seq", "post_id", "tag_pos", "hashtag").checkpoint()
+    ids = broadcast_if_small(chosen.select("post_id").distinct())
+    texts = distinct_posts(feed_df.join(ids, "post_id", "left_semi"), ["text"])
+    return chosen.join(texts, "post_id").select("topic", "seq", "post_id", "tag_pos", "hashtag",
+                                                F.concat(F.col("hashtag"), F.lit("\t"), flatten_newlines("text")).alias("line"))
 
 
 def capture_topic_matches(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tagpulse.operators.posts import (
     valid_records,
 )
 from tagpulse.operators.ranking import top_n_per_group
-from tagpulse.operators.sentiment import label_counts, with_shares
+from tagpulse.operators.sentiment import label_counts, normalized_lexicon, with_shares
 from tagpulse.operators.topics import catalogue_tags
 from tagpulse.plans import common
 from tagpulse.plans.tags import distinct_pairs
@@ -156,7 +156,7 @@ def lexicon_word_hits(spark: SparkSession, tables: str) -> DataFrame:
     feed = common.feed_for_text(spark, tables)
     cat = common.catalogue(spark, tables)
     tp = common.matches(feed, cat, carry=()).select("topic", "post_id").distinct()
-    lex = common.lexicon(spark, tables).select(F.lower("word").alias("word"))
+    lex = normalized_lexicon(common.lexicon(spark, tables)).select("word")
     posts = distinct_posts(valid_records(feed).join(tp.select("post_id").distinct(), "post_id", "left_semi"),
                            ["text"])
     toks = tokens(clean_text(F.col("text")))

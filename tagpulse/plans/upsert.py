@@ -1,16 +1,16 @@
 """Merge each day's newly landed feed rows into a persistent posts table keyed by post id.
 
-Increments are the UTC days of ``received_at``, applied in day order. The
-table is kept as versions, ``<table>/version=<n>``: each holds the posts
-after one more increment and the landed files that this increment merged. A
-file is merged once, so re-running changes nothing; files that land later,
-for a new day or an old one, make further increments; and after a stop the
-next run goes on with what has not been merged.
+Increments are the UTC days of ``received_at``, applied in day order. An
+increment adds its posts to the buckets of the time they were written in,
+beside what is there, and neither reads nor rewrites other posts; a bucket with many such
+parts is put together by the next increment that touches it. A landed file is
+merged once, so re-running changes nothing; files that land later, for a new
+day or an old one, make further increments; and after a stop the next run
+goes on with what has not been merged.
 
-Merge rule: an unseen post is inserted with its earliest delivery in the
-increment; a known post keeps its stored values, unless the increment brings
-an earlier delivery, and adds the increment's records to ``deliveries``. So
-the table always equals the ingested posts table over the files merged.
+Merge rule: a post has the values of its earliest delivery and counts the
+records of all. So the table always equals the ingested posts table over the
+files merged.
 """
 
 from __future__ import annotations
@@ -21,50 +21,44 @@ from pyspark.sql import functions as F
 from tagpulse.operators.posts import ingest_posts, utc_day, valid_records
 from tagpulse.plans import common
 from tagpulse.session import new_work_dir
-from tagpulse.streaming.batches import exists
+from tagpulse.streaming.state import BUCKET, BucketState
 
 POSTS_SCHEMA = ("post_id bigint, created_at timestamp, received_at timestamp, author_id bigint, text string, "
                 "hashtags array<string>, deliveries bigint, is_repost boolean")
 FILES_SCHEMA = "_day date, landed_file string"
+# Post ids carry their creation time in the high bits; 2**48 ids span about 19 hours.
+ID_BUCKET_SHIFT = 48
 
 
-def merge_increment(table: DataFrame | None, increment: DataFrame) -> DataFrame:
-    """The posts table after merging one increment of raw feed records."""
-    new = ingest_posts(increment)
-    if table is None:
-        return new
-    values = [c for c in new.columns if c not in ("post_id", "deliveries")]
-    return table.unionByName(new).groupBy("post_id").agg(
+def merged_posts(posts: DataFrame) -> DataFrame:
+    """One row per post from what several increments say of it."""
+    values = [c for c in posts.columns if c not in ("post_id", "deliveries")]
+    return posts.groupBy("post_id").agg(
         F.min_by(F.struct(*values), "received_at").alias("_first"), F.sum("deliveries").alias("deliveries")) \
-        .select("post_id", "_first.*", "deliveries").select(new.columns)
+        .select("post_id", "_first.*", "deliveries").select(posts.columns)
 
 
-def _versions(spark: SparkSession, table_root: str) -> int:
-    """The number of complete versions; the list of merged files is written last."""
-    number = 0
-    while exists(spark, f"{table_root}/version={number}/files/_SUCCESS"):
-        number += 1
-    return number
+def posts_table(spark: SparkSession, table_root: str) -> BucketState:
+    """The stored posts, in buckets of the time-ordered post id."""
+    return BucketState(spark, f"{table_root.rstrip('/')}/posts", POSTS_SCHEMA, merged_posts)
 
 
 def upsert_days(spark: SparkSession, feed: DataFrame, table_root: str) -> DataFrame:
-    """Merge every landed file of ``feed`` not yet merged into the table at ``table_root``; return the newest version."""
-    root = table_root.rstrip("/")
+    """Merge every landed file of ``feed`` not yet merged into the table at ``table_root``; return the whole table."""
+    table, files = posts_table(spark, table_root), f"{table_root.rstrip('/')}/files"
     records = valid_records(feed).withColumn("_day", utc_day("received_at"))
-    version = _versions(spark, root)
-    if version:
-        merged = spark.read.schema(FILES_SCHEMA).parquet(*(f"{root}/version={n}/files" for n in range(version)))
+    done = table.finished()
+    if done:
+        merged = spark.read.schema(FILES_SCHEMA).parquet(*(f"{files}/increment={n}" for n in range(done)))
         records = records.join(merged, ["_day", "landed_file"], "left_anti")
     # One row per calendar day: bounded by the time span, not the data volume.
-    for day in sorted(r[0] for r in records.select("_day").distinct().collect()):
+    days = sorted(r[0] for r in records.select("_day").distinct().collect())
+    for number, day in enumerate(days, done):
         increment = records.filter(F.col("_day") == F.lit(day))
-        table = spark.read.schema(POSTS_SCHEMA).parquet(f"{root}/version={version - 1}/posts") if version else None
-        merge_increment(table, increment.drop("_day")).write.mode("overwrite").parquet(f"{root}/version={version}/posts")
-        increment.select("_day", "landed_file").distinct().write.mode("overwrite").parquet(f"{root}/version={version}/files")
-        version += 1
-    if not version:
-        return spark.createDataFrame([], POSTS_SCHEMA)
-    return spark.read.schema(POSTS_SCHEMA).parquet(f"{root}/version={version - 1}/posts")
+        # The increment counts once its posts are in, so its files may be listed first.
+        increment.select("_day", "landed_file").distinct().write.mode("overwrite").parquet(f"{files}/increment={number}")
+        table.add(ingest_posts(increment.drop("_day")).withColumn(BUCKET, F.shiftright("post_id", ID_BUCKET_SHIFT)), number)
+    return table.current()
 
 
 def upsert_posts_table(spark: SparkSession, tables: str) -> DataFrame:

@@ -27,10 +27,10 @@ def test_upsert_equals_ingest_and_reruns_change_nothing(spark, some_days):
     root = new_table()
     first = spark_rows(upsert.upsert_days(spark, some_days, root))
     assert first == spark_rows(ingest_posts(some_days))
-    versions = upsert._versions(spark, root)
-    assert versions >= 3
+    increments = upsert.posts_table(spark, root).finished()
+    assert increments >= 3
     assert spark_rows(upsert.upsert_days(spark, some_days, root)) == first
-    assert upsert._versions(spark, root) == versions
+    assert upsert.posts_table(spark, root).finished() == increments
 
 
 def test_files_that_land_later_are_merged(spark, some_days):
@@ -45,17 +45,30 @@ def test_files_that_land_later_are_merged(spark, some_days):
 
 
 def test_a_stop_between_days_is_made_up_for(spark, some_days, monkeypatch):
-    root, merge, calls = new_table(), upsert.merge_increment, []
+    root, ingest, calls = new_table(), upsert.ingest_posts, []
 
-    def stopping(table, increment):
+    def stopping(increment):
         calls.append(1)
         if len(calls) == 3:
             raise KeyboardInterrupt
-        return merge(table, increment)
+        return ingest(increment)
 
-    monkeypatch.setattr(upsert, "merge_increment", stopping)
+    monkeypatch.setattr(upsert, "ingest_posts", stopping)
     with pytest.raises(KeyboardInterrupt):
         upsert.upsert_days(spark, some_days, root)
-    monkeypatch.setattr(upsert, "merge_increment", merge)
-    assert upsert._versions(spark, root) == 2
+    monkeypatch.setattr(upsert, "ingest_posts", ingest)
+    assert upsert.posts_table(spark, root).finished() == 2
     assert spark_rows(upsert.upsert_days(spark, some_days, root)) == spark_rows(ingest_posts(some_days))
+
+
+def test_an_increment_writes_only_the_buckets_its_posts_are_in(spark, some_days):
+    root = new_table()
+    upsert.upsert_days(spark, some_days, root)
+    table = upsert.posts_table(spark, root)
+    before = table._parts(table.finished())
+    old = some_days.orderBy("post_id").limit(1)
+    again = old.withColumn("landed_file", F.lit("late.json")).withColumn("received_at", F.lit("2026-03-05 23:59:59").cast("timestamp"))
+    both = some_days.unionByName(again)
+    assert spark_rows(upsert.upsert_days(spark, both, root)) == spark_rows(ingest_posts(both))
+    after = table._parts(table.finished())
+    assert [bucket for bucket in after if after[bucket] != before.get(bucket)] == [str(old.first()["post_id"] >> upsert.ID_BUCKET_SHIFT)]
