@@ -1,12 +1,13 @@
 """Benchmark items that occur in training documents, exactly or edited.
 
-Every run of three words of a test item is a seed: a document that holds such
+Runs of three words of a test item are its seeds: a document that holds such
 a run is aligned with the item around that place, word by word, by the method
 of Smith and Waterman. The score of the best alignment, as a share of what an
 exact copy gets, tells copies with changed, missing or added words from chance.
 
-No seed is left out for being frequent, so any three unchanged words in a row
-lead to an alignment, wherever the edits of a copy fall.
+All runs that are rare are seeds, so copies are found wherever their edits
+fall. A common phrase of many items would lead to alignments at every place
+where it occurs, so it is left out, unless its item has too few rare runs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tagpulse.llm.wordscan import LOWER, P1, close, eights, pieces, ragged, scra
 SEED_WORDS = 3
 #: What a pair of equal words adds to an alignment, and what a changed, missing or added word takes.
 MATCH, MISS, GAP_COST = 2, 1, 1
+#: A run is rare if it leads to at most one alignment in so many words of the corpus, or to fewer than ``FEW`` in all.
+RARE, FEW = 100_000, 100
 #: Alignments that count as a copy reach this share of the score of an exact one.
 SIMILARITY = 0.5
 #: Benchmark text searched for at once; more is searched for in further blocks.
@@ -64,9 +67,29 @@ class Items:
         run, start = runs(self.word, self.first)
         item = np.searchsorted(self.first, start, side="right") - 1
         order = np.argsort(run, kind="stable")
-        self.seed, self.seed_start, self.seed_item = run[order], start[order], item[order]
+        self._set_seeds(run[order], start[order], item[order])
+
+    def _set_seeds(self, seed: np.ndarray, start: np.ndarray, item: np.ndarray) -> None:
+        """Seeds in order of their hash, with the places where they start and their items."""
+        self.seed, self.seed_start, self.seed_item = seed, start, item
         self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.seed >> np.uint64(44)] = True
+        self.maybe[seed >> np.uint64(44)] = True
+
+    def keep_rare(self, often: np.ndarray, n_words: int) -> None:
+        """Keep rare seeds, and those in the rarer half of an item's runs, as far as they occur at all.
+
+        ``often`` says how often each seed occurs in the corpus of ``n_words`` words.
+        """
+        first = np.searchsorted(self.seed, self.seed)
+        shared = np.searchsorted(self.seed, self.seed, side="right") - first
+        cost = often[first] * shared  # alignments that the seed leads to, with all items that share it
+        order = np.lexsort((cost, self.seed_item))
+        n_runs, item = np.bincount(self.seed_item, minlength=len(self.ids)), self.seed_item[order]
+        place = np.arange(len(order)) - np.searchsorted(item, item)
+        half = np.zeros(len(order), bool)
+        half[order] = 2 * place < n_runs[item]
+        keep = (cost > 0) & (half | (cost < FEW) | (cost * RARE <= n_words))
+        self._set_seeds(self.seed[keep], self.seed_start[keep], self.seed_item[keep])
 
     def hits(self, run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All pairs of a run (by place in ``run``) and a seed that are equal, about ``HITS`` at a time."""
@@ -80,6 +103,33 @@ class Items:
             yield np.repeat(place, often), ragged(at, often)
 
 
+def seed_counts(docs: DataFrame, text_col: str, items) -> tuple[np.ndarray, int]:
+    """How often each seed of a broadcast block of items occurs in all texts (at its first place among equal ones), and their words."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seed, maybe, n_words = items.value.seed, items.value.maybe, 0
+        total = np.zeros(len(seed), np.int64)
+        for batch in batches:
+            for a, b in pieces(batch["text"]):
+                word, first = word_hashes(batch["text"][a:b])
+                n_words += len(word)
+                run = runs(word, first)[0]
+                run = run[maybe[run >> np.uint64(44)]]
+                at = np.searchsorted(seed, run)
+                at = at[(at < len(seed)) & (seed[np.minimum(at, len(seed) - 1)] == run)] if len(seed) else at[:0]
+                np.add.at(total, at, 1)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, found)), pa.array(np.append(n_words, total[found]))], ["seed", "n"])
+
+    # One row for each run of the block at most.
+    rows = docs.select(F.col(text_col).alias("text")).mapInArrow(counted, "seed bigint, n bigint") \
+        .groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+    seed, n = rows["seed"].to_numpy(), rows["n"].to_numpy()
+    often = np.zeros(len(items.value.seed), np.int64)
+    often[seed[seed >= 0]] = n[seed >= 0]
+    return often, int(n[seed < 0].sum())
+
+
 def alignments(item: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Score and last word (in ``text``) of the best local alignment of each row of ``item`` with the same row of ``text``.
 
@@ -123,11 +173,16 @@ def search(items: Items, texts: pa.Array, similarity: float) -> list[list[dict]]
             at = items.first[item[part], None] + np.arange(long)
             ours = np.where(np.arange(long) < size[part, None], items.word[np.clip(at, 0, len(items.word) - 1)], np.uint64(0))
             score, last = alignments(ours, there)
-            for k in np.flatnonzero(score >= similarity * MATCH * size[part]).tolist():
+            hit = np.flatnonzero(score >= similarity * MATCH * size[part])
+            if not len(hit):
+                continue
+            # Aligned backwards from its last word, a copy ends where it starts.
+            begun = np.where(np.arange(there.shape[1]) <= last[hit, None], there[hit], np.uint64(1))[:, ::-1]
+            begins = dict(zip(hit.tolist(), (there.shape[1] - 1 - alignments(ours[hit, ::-1], begun)[1]).tolist()))
+            for k, start_at in begins.items():
                 row, which = int(text[part[k]]), int(item[part[k]])
                 found = {"item_id": int(items.ids[which]), "similarity": float(score[k] / (MATCH * size[part[k]]))}
-                end = int(low[k, last[k]] - first[row]) + 1
-                found |= {"first_word": max(end - int(size[part[k]]), 0), "n_words": min(int(size[part[k]]), end)}
+                found |= {"first_word": int(low[k, start_at] - first[row]), "n_words": int(last[k]) + 1 - start_at}
                 same = next((x for x in out[row] if x["item_id"] == found["item_id"]), None)
                 if same is None:
                     out[row].append(found)
@@ -152,15 +207,19 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """Column of the benchmark items that each text of ``docs`` holds a copy of.
 
     ``benchmark`` has ``item_id`` and ``text``. An item of fewer than three
-    words is never found; null ids and texts of items are left out, repeated
+    words is never found, nor is a copy without three unchanged words in a row; null ids and texts of items are left out, repeated
     items count once. Null and empty documents hold nothing. The benchmark
     is searched for in blocks of bounded size, so it may be of any length.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna().distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks, found = -(-size // BLOCK_BYTES), []
+    blocks, found, context = -(-size // BLOCK_BYTES), [], docs.sparkSession.sparkContext
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text").toPandas()
         held = Items(rows["item_id"].tolist(), pa.array(rows["text"].tolist(), pa.string()))
-        found.append(_search_column(text_col, docs.sparkSession.sparkContext.broadcast(held), similarity))
+        draft = context.broadcast(held)
+        often, n_words = seed_counts(docs, text_col, draft)
+        draft.unpersist()
+        held.keep_rare(often, n_words)
+        found.append(_search_column(text_col, context.broadcast(held), similarity))
     return F.concat(*found) if found else F.array().cast(LEAKS)

@@ -66,9 +66,9 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     Counts are summed up within each file and added to those of the files
     before it, which come from the count column alone.
     """
-    # A task may write several files, numbered after a c.
+    # A task may write several files, numbered after the last c; the random part of the name may have others.
     number = lambda pattern: F.regexp_extract("_metadata.file_name", pattern, 1).cast("bigint")
-    part = (F.shiftleft(number(r"part-(\d+)"), 32) + number(r"-c(\d+)")).alias("part")
+    part = (F.shiftleft(number(r"part-(\d+)"), 32) + number(r"-c(\d+)\.")).alias("part")
     files = read_tokens(spark, path).select(part, "n_tokens").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
     before = files.select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))

@@ -55,7 +55,8 @@ def segments(scores: np.ndarray, high: np.ndarray, names: np.ndarray | None = No
     """All maximal segments (score, first, last + 1) of a text; ``high`` lists its words of positive score.
 
     Each positive word opens a segment, which swallows earlier ones as long
-    as that makes it score more than each of its beginnings and ends.
+    as that makes it score more than each of its beginnings and ends. Each keeps
+    the place of the nearest earlier one that starts lower, so the scan takes linear time.
 
     ``names`` tells which words of ``high`` are the same. A word repeated a
     hundred times in a passage says no more than once, so there it only costs
@@ -63,8 +64,8 @@ def segments(scores: np.ndarray, high: np.ndarray, names: np.ndarray | None = No
     where a repeated word scores more as the start of a new one.
     """
     sums = np.append(0.0, np.cumsum(scores, dtype=np.float64))
-    done: list[tuple[float, float, int, int]] = []
-    found: list[tuple[float, float, int, int]] = []
+    done: list[tuple[float, float, int, int, int]] = []
+    found: list[tuple[float, float, int, int, int]] = []
     start, taken, used = 0.0, 0.0, set()
     for word, name in zip(high.tolist(), (high if names is None else names).tolist()):
         low, top, begin = float(sums[word]) - taken, float(sums[word + 1]) - taken, word
@@ -78,13 +79,13 @@ def segments(scores: np.ndarray, high: np.ndarray, names: np.ndarray | None = No
         while True:
             j = len(found) - 1
             while j >= 0 and found[j][0] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][1] >= top:
                 break
             low, begin = found[j][0], found[j][2]
             del found[j:]
-        found.append((low, top, begin, word + 1))
-    return [(top - low, begin, end) for low, top, begin, end in done + found]
+        found.append((low, top, begin, word + 1, j))
+    return [(top - low, begin, end) for low, top, begin, end, _ in done + found]
 
 
 @dataclass

@@ -10,6 +10,8 @@ import hashlib
 import os
 import random
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -223,6 +225,33 @@ def test_segments_match_trying_all():
         assert all(s == scores[a:b].sum() and scores[a] > 0 and scores[b - 1] > 0 for s, a, b in found)
 
 
+def test_all_segments_match_dividing_at_the_best():
+    """The best segment, then the best on each side of it, and so on."""
+    rng = np.random.default_rng(2)
+
+    def divided(scores, at):
+        best = max(((scores[a:b].sum(), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)), default=(0,))
+        if best[0] <= 0:
+            return []
+        total, a, b = best
+        return [*divided(scores[:a], at), (a + at, b + at), *divided(scores[b:], at + b)]
+
+    for _ in range(100):
+        scores = rng.normal(0, 1, 20)
+        assert sorted((a, b) for _, a, b in toxicity.segments(scores, np.flatnonzero(scores > 0))) == divided(scores, 0)
+
+
+def test_long_texts_of_many_segments_are_scanned_in_linear_time():
+    """Ever lower gains above ever higher starts: each word would look back at all before it."""
+    n = 72_000
+    scores = np.empty(2 * n)
+    scores[::2], scores[1::2] = np.linspace(3, 2, n), -np.linspace(2, 1, n) - 0.5
+    begun = time.process_time()
+    toxicity.segments(scores, np.flatnonzero(scores > 0))
+    toxicity.segments(scores[::-1], np.flatnonzero(scores[::-1] > 0))
+    assert time.process_time() - begun < 5
+
+
 def test_exact_and_edited_benchmark_items_are_found(spark, docs):
     rng = random.Random(11)
     items = [(i, "".join(f"{chr(97 + i)}{w} " for w in prose(rng, 35).split())) for i in range(8)]
@@ -248,6 +277,43 @@ def test_benchmark_copies_with_regular_edits_are_found(spark):
     assert {tuple(r) for r in found} == {(i, i) for i, _ in items}
 
 
+def test_alignments_match_a_plain_version():
+    rng = np.random.default_rng(4)
+    for _ in range(60):
+        item, text = rng.integers(2, 6, 9).astype(np.uint64), rng.integers(2, 6, 14).astype(np.uint64)
+        table = np.zeros((10, 15), int)
+        for i in range(1, 10):
+            for j in range(1, 15):
+                pair = 2 if item[i - 1] == text[j - 1] else -1
+                table[i, j] = max(0, table[i - 1, j - 1] + pair, table[i - 1, j] - 1, table[i, j - 1] - 1)
+        score, last = decontamination.alignments(item[None], text[None])
+        assert score[0] == table.max() and table[:, last[0] + 1].max() == table.max()
+
+
+def test_benchmark_copies_are_reported_where_they_stand(spark):
+    rng = random.Random(8)
+    item = prose(rng, 40).split()
+    text = " ".join([*prose(rng, 50).split(), *item[15:], *prose(rng, 60).split()])
+    table = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    leaks = decontamination.leaked_items(table, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"))
+    found = table.select(F.explode(leaks).alias("x")).select("x.*").collect()
+    assert [(r["first_word"], r["n_words"]) for r in found] == [(50, 25)]
+
+
+def test_a_phrase_of_many_items_leads_to_few_alignments(spark):
+    rng = random.Random(9)
+    phrase = "choose the right answer now"
+    items = [(i, f"{phrase} {prose(rng, 30)}") for i in range(300)]
+    texts = [(i, " ".join(f"{phrase} {prose(rng, 20)}" for _ in range(20))) for i in range(20)] + [(100, f"{prose(rng, 30)} {items[7][1]}")]
+    held = decontamination.Items([i for i, _ in items], pa.array([t for _, t in items]))
+    table = spark.createDataFrame(texts, "doc_id int, text string")
+    held.keep_rare(*decontamination.seed_counts(table, "text", spark.sparkContext.broadcast(held)))
+    run = decontamination.runs(*decontamination.word_hashes(pa.array([t for _, t in texts])))[0]
+    assert sum(len(place) for place, _ in held.hits(run)) < 1000
+    leaks = decontamination.leaked_items(table, spark.createDataFrame(items, "item_id int, text string"))
+    assert [tuple(r) for r in table.select("doc_id", F.explode(leaks).alias("x")).select("doc_id", "x.item_id").collect()] == [(100, 7)]
+
+
 def test_fingerprints_survive_edits(spark):
     rng = random.Random(2)
     text = prose(rng, 2000)
@@ -340,6 +406,9 @@ def test_token_starts_hold_over_several_files_of_a_task(spark):
                                  path, tokenizer_file("byte_bpe_50k.json"))
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    folder = Path(path.removeprefix("file:"))
+    for file in folder.glob("part-*"):  # a random part that looks like a file's number
+        file.rename(folder / re.sub(r"(part-\d+)-.*(-c\d+\.)", r"\1-1f0e-c12-7a\2", file.name))
     total = 0
     for row in sorted(token_files.token_index(spark, path).collect()):
         assert row["start"] == total
