@@ -23,10 +23,19 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies the document with the smallest id; one without an id stays."""
-    groups = simhash.near_duplicates(docs).checkpoint()
-    copies = groups.filter("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id, or else one without an id.
+
+    Rows are told apart by all their columns, so different texts may share an
+    id. Of rows that are equal in every column one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("content"))
+    keyed = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(keyed, id_col="_row")
+    found = groups.groupBy("_row").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n")) \
+        .select("_row", (F.col("_row") == F.col("first")).alias("stays"), "n").filter("n > 1 OR NOT stays").checkpoint()
+    alone = keyed.join(broadcast_if_small(found), "_row", "left_anti")
+    repeated = keyed.join(broadcast_if_small(found.filter("stays")), "_row", "left_semi").dropDuplicates(["_row"])
+    return alone.unionByName(repeated).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
