@@ -1,6 +1,7 @@
 """Command-line entry points: every job takes its input and output locations.
 
-    python -m tagpulse.cli run <job> <tables folder> <output folder>
+    python -m tagpulse.cli run <job> <tables folder> <output folder> [--replace]
+    python -m tagpulse.cli publish-catalogue <tables folder> <catalogue folder>
     python -m tagpulse.cli hashtag-chart <report text folder> <output folder>
     python -m tagpulse.cli sentiment-chart <report text folder> <output folder>
     python -m tagpulse.cli capture <tables folder> <output folder>
@@ -24,6 +25,10 @@
 Commands with a checkpoint process what has landed and end. With ``--live``
 (not for windows) they look for new files every second until ``stop`` is called with
 their checkpoint. Broken feed records go to ``<checkpoint>-quarantine``.
+
+With ``--replace`` the output is a table of versions, of which the latest
+counts. ``--catalogue <catalogue folder>`` before a command makes it read
+the topics and track lists published there.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ from tagpulse.plans import common, digest, feed, graph, labels, lines, quality,
 from tagpulse.plans.ingest import ingest_landed_files
 from tagpulse.session import build_session
 from tagpulse.sinks.reports import write_capture
+from tagpulse.sinks.versions import write_version
 from tagpulse.sources.feed import stream_landed_records
 from tagpulse.sources.text import read_report_lines
 from tagpulse.streaming import flows, monitor, relay_reports, windows
@@ -61,11 +67,16 @@ def _report_table(spark, folder: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tagpulse")
+    parser.add_argument("--catalogue", help="folder of published topics and track lists to read")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("run")
     p.add_argument("job")
     p.add_argument("tables")
     p.add_argument("out")
+    p.add_argument("--replace", action="store_true", help="write a new version of the table that the output folder holds")
+    p = sub.add_parser("publish-catalogue")
+    p.add_argument("tables")
+    p.add_argument("out")
     for name in ("hashtag-chart", "sentiment-chart"):
         p = sub.add_parser(name)
         p.add_argument("reports")
@@ -109,8 +120,17 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"tagpulse-{args.command}")
     stop = stop_mark(spark, f"{args.checkpoint}-control") if getattr(args, "live", False) else None
 
+    if args.catalogue:
+        spark.conf.set(common.CATALOGUE_CONF, args.catalogue)
+
     if args.command == "run":
-        _job(args.job)(spark, args.tables).write.parquet(args.out)
+        rows = _job(args.job)(spark, args.tables)
+        if args.replace:
+            write_version(rows, args.out)
+        else:
+            rows.write.parquet(args.out)
+    elif args.command == "publish-catalogue":
+        quality.publish_catalogue(spark, args.tables, args.out)
     elif args.command == "hashtag-chart":
         reports.hashtag_chart_data(reports.parse_hashtag_lines(_report_table(spark, args.reports))) \
             .write.parquet(args.out)

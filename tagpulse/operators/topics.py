@@ -7,14 +7,11 @@ matches both, and a tag repeated in a post matches twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.hashtags import normalize_catalogue_tag, trim_space
 from tagpulse.operators.joins import broadcast_if_small
-from tagpulse.operators.posts import normalized_tags, valid_records
 
 
 def normalized_catalogue(topic_tags: DataFrame) -> DataFrame:
@@ -38,19 +35,6 @@ def catalogue_tags(catalogue: DataFrame) -> DataFrame:
     return catalogue.select("hashtag").distinct()
 
 
-def record_tag_occurrences(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Tag occurrences of every valid feed record (before deduplication).
-
-    One row per (record, tag position) with post_id, tag_pos, hashtag and
-    ``carry``. Deduplicate on (post_id, tag_pos) afterwards; doing the
-    explode and any lookup join first keeps the shuffle to matching rows.
-    """
-    return (valid_records(feed)
-            .select("post_id", *carry, F.posexplode(normalized_tags("entities")).alias("tag_pos", "hashtag"))
-            .withColumn("tag_pos", F.col("tag_pos").cast("int"))
-            .filter(F.col("hashtag").isNotNull()))
-
-
 def match_topics(occurrences: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Occurrences joined to every topic listing their tag (inner join).
 

@@ -21,11 +21,15 @@ from tagpulse.operators.posts import (
 )
 from tagpulse.operators.sentiment import lexicon_pairs, score_texts_with_join, score_texts_with_map
 from tagpulse.operators.topics import catalogue_tags, match_topics, normalized_catalogue, track_list
+from tagpulse.sinks.versions import read_version
 from tagpulse.sources.tables import read_table
 
 SCORE_COLUMNS = ("hit_sum", "hits", "negated_hits", "polarity", "label")
 # Catalogues of up to this many hashtags are looked up while scanning the feed.
 SCAN_TAG_LIMIT = 10_000
+# Session setting: the folder of a published catalogue, which jobs then read in place of the raw tables.
+CATALOGUE_CONF = "spark.tagpulse.catalogue"
+PUBLISHED_TOPICS, PUBLISHED_LISTS = "topics", "watch_lists"
 
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,10 +42,17 @@ def feed_for_text(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def catalogue(spark: SparkSession, tables: str) -> DataFrame:
+    published = spark.conf.get(CATALOGUE_CONF, None)
+    if published:
+        return read_version(spark, f"{published}/{PUBLISHED_TOPICS}").select("topic", "hashtag").dropna().distinct()
     return normalized_catalogue(read_table(spark, tables, "topic_tags"))
 
 
 def tracked(spark: SparkSession, tables: str, list_name: str | None = "watch_a") -> DataFrame:
+    published = spark.conf.get(CATALOGUE_CONF, None)
+    if published:
+        rows = read_version(spark, f"{published}/{PUBLISHED_LISTS}")
+        return (rows if list_name is None else rows.filter(F.col("list_name") == list_name)).select("hashtag").dropna().distinct()
     return track_list(read_table(spark, tables, "watch_tags"), list_name)
 
 

@@ -13,6 +13,7 @@ from tagpulse.operators.joins import broadcast_if_small
 from tagpulse.operators.posts import distinct_posts, first_deliveries, utc_day, valid_records
 from tagpulse.operators.quantiles import exact_percentiles
 from tagpulse.plans import common
+from tagpulse.sinks.versions import read_version, write_version
 from tagpulse.sources.tables import read_table
 
 LATE_AFTER_US = 600 * 1_000_000
@@ -38,17 +39,29 @@ def validate_topic_catalogue(spark: SparkSession, tables: str) -> DataFrame:
 
 def normalize_watch_lists(spark: SparkSession, tables: str) -> DataFrame:
     """Normalised track-list rows with raw counts, respelled flag and catalogue membership."""
-    raw = read_table(spark, tables, "watch_tags")
-    norm = raw.select("list_name", normalize_catalogue_tag("hashtag").alias("hashtag"), F.col("hashtag").alias("raw"))
+    return with_membership(read_table(spark, tables, "watch_tags"), common.catalogue(spark, tables))
+
+
+def with_membership(watch_tags: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each list's normalised hashtags, and whether the (normalised) catalogue has them."""
+    norm = watch_tags.select("list_name", normalize_catalogue_tag("hashtag").alias("hashtag"), F.col("hashtag").alias("raw"))
     grouped = norm.groupBy("list_name", "hashtag").agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.max(F.col("raw") != F.col("hashtag")).alias("respelled"))
-    cat = common.catalogue(spark, tables).select("hashtag").distinct().withColumn("in_catalogue", F.lit(True))
+    cat = catalogue.select("hashtag").distinct().withColumn("in_catalogue", F.lit(True))
     out = grouped.join(broadcast_if_small(cat), "hashtag", "left")
     return out.select("list_name", "hashtag", "raw_rows", "respelled",
                       F.coalesce("in_catalogue", F.lit(False)).alias("in_catalogue"))
 
 
+def publish_catalogue(spark: SparkSession, tables: str, folder: str) -> None:
+    """Write the checked catalogue and track lists to ``folder``, for jobs whose session names it in ``spark.tagpulse.catalogue``."""
+    topics = f"{folder}/{common.PUBLISHED_TOPICS}"
+    write_version(validate_topic_catalogue(spark, tables), topics)
+    lists = with_membership(read_table(spark, tables, "watch_tags"), read_version(spark, topics).dropna(subset=["topic", "hashtag"]))
+    write_version(lists, f"{folder}/{common.PUBLISHED_LISTS}")
+
+
 def verify_entity_offsets(spark: SparkSession, tables: str) -> DataFrame:
     """Per post with text: entity tags, tags whose offsets miss, tags in the text, missing entities."""
     # The first delivery decides; a post whose first delivery has no text is left out.
