@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagpulse import cli
 from tagpulse.operators.sentiment import MAP_LEXICON_LIMIT, score_with
 from tagpulse.plans.lines import preview_rows
-from tagpulse.sinks.reports import write_capture
+from tagpulse.sinks.reports import write_capture, write_reports_by_key
 from tagpulse.sources.feed import stream_landed_records
 from tagpulse.streaming import monitor, relay_reports, windows
 from tagpulse.streaming.batches import complete_folders, read_batches, run_until_stopped, stop_mark, tell_to_stop
@@ -180,3 +180,10 @@ def test_a_live_command_counts_one_feed(spark, tmp_path, monkeypatch):
     cli.main(["batch-hashtag-counts", folder("landing"), folder("reports"), folder("checkpoint"), "--feed", "watch/", "--live"])
     lines = spark.read.option("recursiveFileLookup", "true").text(folder("reports"))
     assert [r["value"] for r in lines.collect()] == ["#a\t2"]
+
+
+def test_report_folders_are_made_by_several_tasks(spark, tmp_path):
+    reports = spark.range(64).select(F.concat(F.lit("file"), "id").alias("landed_file"), F.lit("#a\t1").alias("value"))
+    write_reports_by_key(reports, str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("*/*.txt"))
+    assert len(files) == 64 and len({file.name.split("-")[1] for file in files}) > 1
