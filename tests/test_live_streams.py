@@ -187,3 +187,13 @@ def test_report_folders_are_made_by_several_tasks(spark, tmp_path):
     write_reports_by_key(reports, str(tmp_path / "out"))
     files = list((tmp_path / "out").glob("*/*.txt"))
     assert len(files) == 64 and len({file.name.split("-")[1] for file in files}) > 1
+
+
+def test_files_of_other_feeds_are_not_opened(spark, tmp_path):
+    # The archive is made up for the test and can't be read.
+    land(tmp_path / "landing", {"watch/dt=1/a.txt": ["#a\tx", "#a\ty"], "other/dt=1/b.gz": ["not an archive"]})
+    out = lambda name: str(tmp_path / name)
+    relay_reports.run_batch_hashtag_counts(spark, out("landing"), out("reports"), out("checkpoint"), out("counts"), watch_prefix="watch/")
+    assert spark_rows(read_batches(spark, out("counts")).select("landed_file", "hashtag", "total")) == [("watch/dt=1/a.txt", "#a", 2)]
+    relay_reports.run_hashtag_totals(spark, out("landing"), out("totals"), out("totals-checkpoint"), watch_prefix="wat")
+    assert spark_rows(relay_reports.current_totals(spark, out("totals"))) == [("#a", 2, "watch/dt=1/a.txt")]
