@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagpulse.functions.sentiment import NEGATORS, tokens
-from tagpulse.functions.text import clean_text
 from tagpulse.operators.joins import broadcast_if_small
 from tagpulse.operators.posts import (
     distinct_posts,
@@ -23,7 +21,7 @@ from tagpulse.operators.posts import (
     valid_records,
 )
 from tagpulse.operators.ranking import top_n_per_group
-from tagpulse.operators.sentiment import label_counts, normalized_lexicon, with_shares
+from tagpulse.operators.sentiment import label_counts, normalized_lexicon, with_shares, words_of_texts
 from tagpulse.operators.topics import catalogue_tags
 from tagpulse.plans import common
 from tagpulse.plans.tags import distinct_pairs
@@ -156,16 +154,11 @@ def lexicon_word_hits(spark: SparkSession, tables: str) -> DataFrame:
     feed = common.feed_for_text(spark, tables)
     cat = common.catalogue(spark, tables)
     tp = common.matches(feed, cat, carry=()).select("topic", "post_id").distinct()
-    lex = normalized_lexicon(common.lexicon(spark, tables)).select("word")
+    lex = normalized_lexicon(common.lexicon(spark, tables)).select(F.col("word").alias("token"))
     posts = distinct_posts(valid_records(feed).join(tp.select("post_id").distinct(), "post_id", "left_semi"),
                            ["text"])
-    toks = tokens(clean_text(F.col("text")))
-    negators = F.array(*[F.lit(n) for n in NEGATORS])
-    exploded = posts.select("post_id", toks.alias("_t"), F.posexplode(toks).alias("pos", "word")) \
-        .withColumn("negated", F.coalesce(F.array_contains(negators, F.get("_t", F.col("pos") - 1)), F.lit(False))) \
-        .drop("_t")
-    hits = exploded.join(broadcast_if_small(lex), "word", "inner")
-    per_post_word = hits.groupBy("post_id", "word").agg(
+    hits = words_of_texts(posts, ["post_id"]).join(broadcast_if_small(lex), "token", "inner")
+    per_post_word = hits.groupBy("post_id", F.col("token").alias("word")).agg(
         F.count(F.lit(1)).alias("hits"), F.count_if("negated").alias("negated_hits"))
     joined = per_post_word.join(tp, "post_id")
     return joined.groupBy("topic", "word").agg(

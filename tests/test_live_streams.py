@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse import cli
-from tagpulse.operators.sentiment import MAP_LEXICON_LIMIT, score_with
+from tagpulse.operators.sentiment import MAP_LEXICON_LIMIT, score_texts_with_join, score_with
 from tagpulse.plans.lines import preview_rows
 from tagpulse.sinks.reports import write_capture, write_reports_by_key
 from tagpulse.sources.feed import stream_landed_records
@@ -197,3 +197,12 @@ def test_files_of_other_feeds_are_not_opened(spark, tmp_path):
     assert spark_rows(read_batches(spark, out("counts")).select("landed_file", "hashtag", "total")) == [("watch/dt=1/a.txt", "#a", 2)]
     relay_reports.run_hashtag_totals(spark, out("landing"), out("totals"), out("totals-checkpoint"), watch_prefix="wat")
     assert spark_rows(relay_reports.current_totals(spark, out("totals"))) == [("#a", 2, "watch/dt=1/a.txt")]
+
+
+def test_a_text_is_cleaned_before_its_words_become_rows(spark, lexicon, capsys):
+    posts = spark.createDataFrame([(1, "not good, good")], "post_id long, text string")
+    scored = score_texts_with_join(posts, lexicon, ["post_id"])
+    assert spark_rows(scored.select("hits", "negated_hits", "label")) == [(2, 1, 1)]
+    scored.explain()
+    above, generate, below = capsys.readouterr().out.partition("Generate")
+    assert generate and "regexp_replace" in below and "regexp_replace" not in above
