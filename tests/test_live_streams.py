@@ -12,8 +12,8 @@ from tagpulse.operators.sentiment import MAP_LEXICON_LIMIT, score_texts_with_joi
 from tagpulse.plans.lines import preview_rows
 from tagpulse.sinks.reports import write_capture, write_reports_by_key
 from tagpulse.sources.feed import stream_landed_records
-from tagpulse.streaming import monitor, relay_reports, windows
-from tagpulse.streaming.batches import complete_folders, read_batches, run_until_stopped, stop_mark, tell_to_stop
+from tagpulse.streaming import monitor, posts, relay_reports, windows
+from tagpulse.streaming.batches import LISTING_TASKS, complete_folders, read_batches, run_batches, run_until_stopped, stop_mark, tell_to_stop
 from tagpulse.streaming.files import timed_line_stream
 from tagpulse.streaming.state import PARTS, BucketState
 from tests.compare import spark_rows
@@ -189,6 +189,24 @@ def test_report_folders_are_made_by_several_tasks(spark, tmp_path):
     assert len(files) == 64 and len({file.name.split("-")[1] for file in files}) > 1
 
 
+def test_a_batch_has_no_more_tasks_and_files_than_cores(spark, tmp_path):
+    cores, shuffles = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    land(tmp_path / "landing", {"a.jsonl": [record(n, 1, "good", "red") for n in range(20 * cores)]})
+    before, listing = spark.conf.get(shuffles), spark.conf.get(LISTING_TASKS)
+    spark.conf.set(shuffles, str(4 * cores))
+    try:
+        posts.run_dedupe_posts(spark, str(tmp_path / "landing"), *(str(tmp_path / name) for name in ("out", "checkpoint", "seen")))
+    finally:
+        spark.conf.set(shuffles, before)
+    assert read_batches(spark, str(tmp_path / "out")).count() == 20 * cores
+    assert len(list((tmp_path / "out").glob("*/*.parquet"))) <= cores
+    during = []
+    for number, stop in enumerate((None, lambda: len(during) == 2)):
+        run_batches(stream_landed_records(spark, str(tmp_path / "landing")), lambda batch, batch_id: during.append(spark.conf.get(LISTING_TASKS)),
+                    str(tmp_path / f"listing-{number}"), stop=stop)
+    assert during == [str(cores)] * 2 and spark.conf.get(LISTING_TASKS) == listing
+
+
 def test_files_of_other_feeds_are_not_opened(spark, tmp_path):
     # The archive is made up for the test and can't be read.
     land(tmp_path / "landing", {"watch/dt=1/a.txt": ["#a\tx", "#a\ty"], "other/dt=1/b.gz": ["not an archive"]})
