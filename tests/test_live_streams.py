@@ -224,3 +224,19 @@ def test_a_text_is_cleaned_before_its_words_become_rows(spark, lexicon, capsys):
     scored.explain()
     above, generate, below = capsys.readouterr().out.partition("Generate")
     assert generate and "regexp_replace" in below and "regexp_replace" not in above
+
+
+def test_windows_keep_their_state_in_a_part_for_each_core(spark, tmp_path):
+    cores, shuffles = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    land(tmp_path / "landing", {"a.txt": ["2026-03-02T00:00:01.000000+00:00\t#a\tx"]})
+    windows.end_lines(spark, str(tmp_path / "landing"))
+    before = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, str(3 * cores))
+    try:
+        stream = windows.windowed_line_counts_stream(timed_line_stream(spark, str(tmp_path / "landing")))
+        windows.run_windows(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "parts")
+        assert spark.conf.get(shuffles) == str(3 * cores)
+    finally:
+        spark.conf.set(shuffles, before)
+    assert spark_rows(windows.read_emitted(spark, str(tmp_path / "out")).select("hashtag", "total")) == [("#a", 1)]
+    assert len([part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]) == cores
