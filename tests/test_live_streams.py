@@ -240,3 +240,14 @@ def test_windows_keep_their_state_in_a_part_for_each_core(spark, tmp_path):
         spark.conf.set(shuffles, before)
     assert spark_rows(windows.read_emitted(spark, str(tmp_path / "out")).select("hashtag", "total")) == [("#a", 1)]
     assert len([part for part in (tmp_path / "checkpoint/state/0").iterdir() if part.name.isdigit()]) == cores
+
+
+def test_state_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    state = BucketState(spark, str(tmp_path / "state"), "n bigint")
+    written = lambda batch: list((tmp_path / f"state/rows/batch_id={batch}").glob("*/*.parquet"))
+    state.add(spark.range(640).select(F.col("id").alias("n"), (F.col("id") % 64).alias("bucket")), 0)
+    assert len(written(0)) == 64 and len({file.name.split("-")[1] for file in written(0)}) > 1
+    monkeypatch.setattr("tagpulse.streaming.state.ROWS_PER_FILE", 100)
+    state.add(spark.range(640, 1640).select(F.col("id").alias("n"), F.lit(7).alias("bucket")), 1)
+    assert len(written(1)) > 1, "a large bucket is cut"
+    assert sorted(row.n for row in state.current().collect()) == list(range(1640))
