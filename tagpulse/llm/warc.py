@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators.joins import broadcast_if_small
+from tagpulse.operators.posts import spread_for_cpu
 
 VERSION = b"WARC/1.1\r\n"
 COPY = "X-Copy"
@@ -61,25 +62,36 @@ def record_name(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``digest``, ``n_bytes`` and ``refers_to``.
+def _with_digests(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("digest", F.sha1("payload")).withColumn("n_bytes", F.octet_length("payload").cast("bigint"))
+
+
+def long_payloads(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``digest`` and ``n_bytes`` of the pages whose payload is long enough to be referred to."""
+    return _with_digests(pages).filter(F.col("n_bytes") >= LEAST_REVISIT).select("page_id", "digest", "n_bytes")
+
+
+def with_revisits(pages: DataFrame, long: DataFrame) -> DataFrame:
+    """``pages`` with ``digest``, ``n_bytes`` and ``refers_to``; ``long`` are their :func:`long_payloads`.
 
     Of pages with one payload of at least ``LEAST_REVISIT`` bytes, the one
     with the largest id is the response, and the others refer to it.
     """
-    marked = pages.withColumn("digest", F.sha1("payload")).withColumn("n_bytes", F.octet_length("payload").cast("bigint"))
-    long = marked.filter(F.col("n_bytes") >= LEAST_REVISIT).select("page_id", "digest", "n_bytes")
     kept = long.groupBy("digest", "n_bytes").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     revisits = long.join(broadcast_if_small(kept), ["digest", "n_bytes"]).filter("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
-    return marked.join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
+    return _with_digests(pages).join(broadcast_if_small(revisits), ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED, segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``payload`` binary) to new archives in folder ``path``.
 
     A null payload counts as empty. Repeated rows are written like others.
+    Payloads are read once for their digests and once to be written, by all
+    cores even if the pages come in a few large pieces.
     """
-    rows = with_revisits(pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload")))
+    pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
+    long = long_payloads(pages).persist()
+    rows = with_revisits(spread_for_cpu(pages), long)
     revisit = F.col("refers_to").isNotNull()
     http = _headers(("Content-Type", F.lit("text/html; charset=utf-8")),
                     ("Content-Length", F.when(revisit, F.col("n_bytes"))), ("Transfer-Encoding", F.when(~revisit, F.lit("chunked"))))
@@ -103,6 +115,7 @@ def write_archives(pages: DataFrame, path: str, captured: str = CAPTURED, segmen
     parts.select(F.concat(F.lit(VERSION.decode()), head, F.lit("\r\n"), F.col("block").cast("string")).alias("value")).write \
         .option("lineSep", RECORD_END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED") \
         .option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    long.unpersist()
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

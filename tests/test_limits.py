@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions.lines import parse_sentiment_body
+from tagpulse.operators.posts import spread_for_cpu
 from tagpulse.operators.sentiment import lexicon_pairs, score_texts_with_join, score_texts_with_map
 from tagpulse.plans.lines import line_defect
 from tagpulse.session import new_work_dir
@@ -52,3 +53,18 @@ def test_a_file_without_a_topic_stops_the_job(spark):
     assert [r[0] for r in files.filter("f like 'relay%'").select(topic).collect()] == ["A", None]
     with pytest.raises(Exception, match="no topic is given for elsewhere/1"):
         files.select(topic.alias("t")).collect()
+
+
+def test_rows_of_one_row_group_are_spread_over_the_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(20_000).coalesce(1).write.parquet(str(tmp_path / "rows"))
+    # Small splits cut the file into many, but only one of them holds the row group.
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = spark.read.parquet(str(tmp_path / "rows"))
+        assert rows.rdd.getNumPartitions() >= cores
+        assert spread_for_cpu(rows).select(F.spark_partition_id()).distinct().count() == cores
+        assert spread_for_cpu(rows).count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
