@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagpulse.functions.lines import parse_sentiment_body
+from tagpulse.operators.joins import kept_lookup
 from tagpulse.operators.posts import spread_for_cpu
 from tagpulse.operators.sentiment import lexicon_pairs, score_texts_with_join, score_texts_with_map
 from tagpulse.plans.lines import line_defect
@@ -68,3 +69,13 @@ def test_rows_of_one_row_group_are_spread_over_the_cores(spark, tmp_path):
         assert spread_for_cpu(rows).count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_small_lookup_table_is_kept_in_one_partition(spark):
+    table = spark.range(100).repartition(20)
+    kept = kept_lookup(table)
+    assert (kept.rdd.getNumPartitions(), kept.count()) == (1, 100)
+    kept.unpersist()
+    kept = kept_lookup(table, limit=50)
+    assert (kept.rdd.getNumPartitions(), kept.count()) == (20, 100)
+    kept.unpersist()
